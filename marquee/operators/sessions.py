@@ -52,10 +52,31 @@ def newest_snapshots(screenings: DataFrame) -> DataFrame:
     return kept.select(*SCREENING_COLUMNS).dropDuplicates()
 
 
-def latest_snapshot(screenings: DataFrame) -> DataFrame:
-    """Rows of the newest snapshot of the greatest fetch date, exact repeats once."""
-    latest = latest_catalog_row(snapshot_catalog(screenings))
-    return _keep_snapshots(screenings, latest).select(*SCREENING_COLUMNS).dropDuplicates()
+def latest_fetch_date(screenings: DataFrame):
+    """The greatest fetch date (one scalar; reads the ``fetch_date`` column only)."""
+    return screenings.agg(F.max("fetch_date")).first()[0]
+
+
+def newest_snapshot_ts(screenings: DataFrame, fetch_date):
+    """The newest ``snapshot_ts`` of one fetch date (filter pushed to the scan)."""
+    return (screenings.where(F.col("fetch_date") == F.lit(fetch_date))
+            .agg(F.max("snapshot_ts")).first()[0])
+
+
+def latest_snapshot(screenings: DataFrame, as_of=None) -> DataFrame:
+    """Rows of the newest snapshot of fetch date ``as_of``, exact repeats once.
+
+    ``as_of`` defaults to the greatest fetch date. The day and its newest
+    snapshot time are resolved first as two scalars, so the row selection is a
+    pair of literal predicates that reach the Parquet scan and skip every row
+    group (or partition) of other days.
+    """
+    if as_of is None:
+        as_of = latest_fetch_date(screenings)
+    snapshot = newest_snapshot_ts(screenings, as_of)
+    rows = screenings.where((F.col("fetch_date") == F.lit(as_of))
+                            & (F.col("snapshot_ts") == F.lit(snapshot)))
+    return rows.select(*SCREENING_COLUMNS).dropDuplicates()
 
 
 def with_business_date(df: DataFrame, ts: str = "show_ts", name: str = "op_date") -> DataFrame:
@@ -96,9 +117,9 @@ def governing_sessions(screenings: DataFrame, statuses: tuple[str, ...] = ACTIVE
             .dropDuplicates())
 
 
-def latest_sessions(screenings: DataFrame) -> DataFrame:
+def latest_sessions(screenings: DataFrame, as_of=None) -> DataFrame:
     """The latest snapshot with its business day as ``op_date``."""
-    return with_business_date(latest_snapshot(screenings))
+    return with_business_date(latest_snapshot(screenings, as_of))
 
 
 def horizon_filter(screenings: DataFrame, days: int = KPI_HORIZON_DAYS) -> DataFrame:

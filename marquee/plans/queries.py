@@ -6,9 +6,13 @@ passed explicitly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
-from marquee.operators import kpis, sessions, titles
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from marquee.operators import (competitors, compliance, coverage, kpis, presale, reports,
+                               sessions, titles)
+from marquee.schemas import SCREENING_COLUMNS
 from marquee.sources.tables import read_table
 
 
@@ -114,3 +118,306 @@ def clean_titles(spark: SparkSession, root: str) -> DataFrame:
 def apply_aliases(spark: SparkSession, root: str) -> DataFrame:
     """Distinct cleaned titles with the title reports use."""
     return titles.apply_aliases(_t(spark, root, "screenings"), _t(spark, root, "title_aliases"))
+
+
+# --- coverage ------------------------------------------------------------------
+
+def _latest_day(spark: SparkSession, root: str):
+    return sessions.latest_fetch_date(_t(spark, root, "screenings"))
+
+
+def status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Open, planned and approved counts per business day, cinema and film, next 16 days."""
+    return coverage.status_counts(_t(spark, root, "screenings"), _t(spark, root, "cinemas"),
+                                  _t(spark, root, "title_aliases"))
+
+
+def unscheduled_films(spark: SparkSession, root: str) -> DataFrame:
+    """Operating cinemas paired with films showing elsewhere that day but not there."""
+    return coverage.unscheduled_films(_t(spark, root, "screenings"), _t(spark, root, "cinemas"),
+                                      _t(spark, root, "title_aliases"))
+
+
+def eligible_cinemas(spark: SparkSession, root: str) -> DataFrame:
+    """Operating cinemas not on the suspended list."""
+    return coverage.eligible_cinemas(_t(spark, root, "cinemas"),
+                                     _t(spark, root, "suspended_cinemas"))
+
+
+def top_films_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Three films with most scheduled sessions per business day in the latest snapshot."""
+    return coverage.top_films_per_day(_t(spark, root, "screenings"), _t(spark, root, "cinemas"),
+                                      _t(spark, root, "title_aliases"))
+
+
+def top_film_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Eligible cinemas missing an open session of a top film tomorrow or the day after."""
+    return coverage.top_film_gaps(_t(spark, root, "screenings"), _t(spark, root, "cinemas"),
+                                  _t(spark, root, "suspended_cinemas"),
+                                  _t(spark, root, "title_aliases"))
+
+
+# --- compliance ------------------------------------------------------------------
+
+def _watch_args(spark: SparkSession, root: str):
+    return (_governing(spark, root), _t(spark, root, "watchlist"),
+            _t(spark, root, "title_aliases"))
+
+
+def watchlist_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Governing active sessions whose title is on the watch-list."""
+    return compliance.watchlist_sessions(*_watch_args(spark, root))
+
+
+def time_band_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Every screening row flagged inside or outside the 07:00-23:00 band."""
+    return compliance.time_band_flags(_t(spark, root, "screenings"))
+
+
+def watchlist_counts(spark: SparkSession, root: str) -> DataFrame:
+    """In-band watch-list session counts per calendar day and cinema."""
+    return compliance.watchlist_counts(*_watch_args(spark, root), _t(spark, root, "cinemas"))
+
+
+def watchlist_exceptions(spark: SparkSession, root: str) -> DataFrame:
+    """Out-of-band watch-list sessions, one row each."""
+    return compliance.watchlist_exceptions(*_watch_args(spark, root), _t(spark, root, "cinemas"))
+
+
+def watchlist_range(spark: SparkSession, root: str, start: dt.date = dt.date(2025, 3, 17),
+                    end: dt.date = dt.date(2025, 3, 23), city: str = "雾港市") -> DataFrame:
+    """Watch-list counts summed per cinema over a date range for one city."""
+    return compliance.watchlist_range(watchlist_counts(spark, root), start, end, city)
+
+
+def expected_format(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct raw titles with the screen format their bracket promises."""
+    return compliance.expected_formats(_t(spark, root, "screenings"))
+
+
+def tag_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Recognised tag counts of each distinct title and tag list."""
+    return compliance.tag_counts(_t(spark, root, "screenings"))
+
+
+def tag_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Open sessions of the latest snapshot whose tags are wrong."""
+    return compliance.tag_audit(_t(spark, root, "screenings"), _t(spark, root, "cinemas"))
+
+
+def audit_report(spark: SparkSession, root: str, op_date: dt.date = dt.date(2025, 3, 31),
+                 city: str = "雾港市") -> DataFrame:
+    """One day and city of the tag audit."""
+    return compliance.audit_report(tag_audit(spark, root), op_date, city)
+
+
+# --- presale -----------------------------------------------------------------------
+
+def presale_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Seven snapshot days from the latest, each with itself and the next two show days."""
+    return presale.presale_calendar(_t(spark, root, "screenings"))
+
+
+def presale_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Open sessions of each day's newest snapshot showing that day or the next two."""
+    return presale.presale_sessions(_t(spark, root, "screenings"))
+
+
+def presale_kpis_level(spark: SparkSession, root: str, level: str) -> DataFrame:
+    return presale.presale_kpis(_t(spark, root, "screenings"), _t(spark, root, "cinemas"),
+                                _t(spark, root, "title_aliases"), level)
+
+
+def presale_kpis_chain(spark: SparkSession, root: str) -> DataFrame:
+    """Advance-sales KPIs per snapshot day, show day and film."""
+    return presale_kpis_level(spark, root, "chain")
+
+
+def presale_kpis_center(spark: SparkSession, root: str) -> DataFrame:
+    """Advance-sales KPIs per snapshot day, show day, centre and film."""
+    return presale_kpis_level(spark, root, "center")
+
+
+def presale_kpis_city(spark: SparkSession, root: str) -> DataFrame:
+    """Advance-sales KPIs per snapshot day, show day, city and film."""
+    return presale_kpis_level(spark, root, "city")
+
+
+def presale_kpis_cinema(spark: SparkSession, root: str) -> DataFrame:
+    """Advance-sales KPIs per snapshot day, show day, cinema and film."""
+    return presale_kpis_level(spark, root, "cinema")
+
+
+def presale_trend(spark: SparkSession, root: str, metric: str = "bo_percent",
+                  presale_date: dt.date = dt.date(2025, 3, 30), city: str = "雾港市") -> DataFrame:
+    """Dense film by snapshot-day series of one presale metric, gaps as zero."""
+    return presale.presale_trend(presale_kpis_city(spark, root), metric, presale_date, city)
+
+
+def presale_trend_wide(spark: SparkSession, root: str, metric: str = "bo_percent",
+                       presale_date: dt.date = dt.date(2025, 3, 30),
+                       city: str = "雾港市") -> DataFrame:
+    """The presale trend as one row per film with values in snapshot-day order."""
+    return presale.presale_trend_wide(presale_trend(spark, root, metric, presale_date, city))
+
+
+def trend_cell_first_value(spark: SparkSession, root: str) -> DataFrame:
+    """Per presale trend cell, the value of its first stored row."""
+    return presale.trend_cell_first_value(_t(spark, root, "screenings"),
+                                          _t(spark, root, "cinemas"),
+                                          _t(spark, root, "title_aliases"))
+
+
+# --- competitor prices ---------------------------------------------------------------
+
+def dedupe_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The competitor list without exact duplicate rows."""
+    return competitors.dedupe(_t(spark, root, "competitors"))
+
+
+def price_feed_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """The latest price pull flattened to one row per listed screening."""
+    return competitors.price_feed_flatten(_t(spark, root, "price_pages"))
+
+
+def merged_site_expansion(spark: SparkSession, root: str) -> DataFrame:
+    """Competitor rows with merged-site codes replaced by their real cinemas."""
+    return competitors.merged_site_expansion(_t(spark, root, "competitors"),
+                                             _t(spark, root, "merged_sites"))
+
+
+def comparison_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Each operating cinema with itself and its competitors."""
+    return competitors.comparison_pairs(_t(spark, root, "cinemas"),
+                                        _t(spark, root, "competitors"),
+                                        _t(spark, root, "merged_sites"))
+
+
+def competitor_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Own and competitor ticket prices of the latest pull, one row per screening."""
+    pages = _t(spark, root, "price_pages")
+    pull = competitors.latest_pull_date(pages)
+    return competitors.competitor_prices(comparison_pairs(spark, root),
+                                         competitors.price_feed_flatten(pages, pull), pull)
+
+
+def price_search(spark: SparkSession, root: str, cinema_code: str = "70000000",
+                 show_date: dt.date = dt.date(2025, 4, 2), begin_time: str | None = "18:00:00",
+                 end_time: str | None = "22:00:00", movie_name: str | None = None,
+                 relation: str | None = None) -> DataFrame:
+    """One cinema's and its competitors' prices in a show-time window."""
+    return competitors.price_search(competitor_prices(spark, root), cinema_code, show_date,
+                                    begin_time, end_time, movie_name, relation)
+
+
+def priced_titles(spark: SparkSession, root: str, cinema_code: str = "70000000",
+                  show_date: dt.date = dt.date(2025, 4, 2)) -> DataFrame:
+    """Titles on sale at one cinema or its competitors on one show date."""
+    return competitors.priced_titles(competitor_prices(spark, root), cinema_code, show_date)
+
+
+def competitor_price_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Lowest own against lowest competitor price per cinema, show date and title."""
+    return competitors.competitor_price_gap(competitor_prices(spark, root))
+
+
+# --- report lookups ------------------------------------------------------------------
+
+REPORT_DAY = dt.date(2025, 3, 31)
+REPORT_CITY = "雾港市"
+LISTED_CITIES = ["雾港市", "青岚市", "星桥市"]
+
+
+def scoped_rows(spark: SparkSession, root: str, username: str = "viewer_city") -> DataFrame:
+    """Session detail rows one signed-in user may see."""
+    return reports.scope_rows(session_detail(spark, root), _t(spark, root, "user_grants"),
+                              username)
+
+
+def daily_report(spark: SparkSession, root: str, op_date: dt.date = REPORT_DAY,
+                 city: str = REPORT_CITY, film: str | None = None) -> DataFrame:
+    """One day of the city KPI report for one city, busiest films first."""
+    return reports.daily_report(film_kpis_city(spark, root), op_date, city, film)
+
+
+def range_report(spark: SparkSession, root: str, start: dt.date = dt.date(2025, 3, 24),
+                 end: dt.date = dt.date(2025, 3, 30), city: str = REPORT_CITY) -> DataFrame:
+    """City KPI rows over an inclusive date range for one city."""
+    return reports.range_report(film_kpis_city(spark, root), start, end, city)
+
+
+def report_count(spark: SparkSession, root: str) -> DataFrame:
+    """Number of rows of the daily report."""
+    return reports.report_count(daily_report(spark, root))
+
+
+def report_page(spark: SparkSession, root: str, page: int = 2, size: int = 30) -> DataFrame:
+    """One page of the daily report."""
+    return reports.report_page(daily_report(spark, root), page, size)
+
+
+def report_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Total line of the range report."""
+    return reports.report_totals(range_report(spark, root))
+
+
+def sort_report(spark: SparkSession, root: str, op_date: dt.date = REPORT_DAY) -> DataFrame:
+    """One day of session detail in display order, numbered."""
+    return reports.sort_report(session_detail(spark, root), op_date)
+
+
+def order_by_area(spark: SparkSession, root: str) -> DataFrame:
+    """City KPI rows of listed cities in list order, numbered."""
+    return reports.order_by_area(film_kpis_city(spark, root), LISTED_CITIES)
+
+
+def listed_areas(spark: SparkSession, root: str) -> DataFrame:
+    """City KPI rows of the listed cities only."""
+    return reports.listed_areas(film_kpis_city(spark, root), LISTED_CITIES)
+
+
+def top_films(spark: SparkSession, root: str, op_date: dt.date = REPORT_DAY,
+              city: str = REPORT_CITY, k: int = 10) -> DataFrame:
+    """The ten titles with most sessions for a day and city."""
+    return reports.top_films(film_kpis_city(spark, root), op_date, city, k)
+
+
+def child_areas(spark: SparkSession, root: str, center: str = "东南排片中心",
+                city: str = REPORT_CITY) -> DataFrame:
+    """Cities of a centre and operating cinemas of a city."""
+    return reports.child_areas(_t(spark, root, "cinemas"), center, city)
+
+
+def search_titles(spark: SparkSession, root: str, op_date: dt.date = REPORT_DAY,
+                  city: str = REPORT_CITY, keyword: str = "night") -> DataFrame:
+    """Titles of a day's city report containing a keyword."""
+    return reports.search_titles(film_kpis_city(spark, root), op_date, city, keyword)
+
+
+def forecast_report(spark: SparkSession, root: str,
+                    predict_date: dt.date = dt.date(2025, 3, 28),
+                    fetch_date: dt.date = dt.date(2025, 3, 27),
+                    city: str = REPORT_CITY) -> DataFrame:
+    """Stored forecasts for one predicted day and city."""
+    return reports.forecast_report(_t(spark, root, "forecasts"), predict_date, fetch_date, city)
+
+
+def record_load(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot day loaded, the time of its newest snapshot."""
+    return reports.record_load(_t(spark, root, "screenings"))
+
+
+def last_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The most recent load."""
+    return reports.last_refresh(record_load(spark, root))
+
+
+def stack_snapshots(spark: SparkSession, root: str,
+                    days: tuple[dt.date, ...] = (dt.date(2025, 3, 20), dt.date(2025, 3, 21),
+                                                 dt.date(2025, 3, 22))) -> DataFrame:
+    """Several days' snapshot reads combined by column name, every row kept."""
+    screenings = _t(spark, root, "screenings")
+    reads = [screenings.where(F.col("fetch_date") == F.lit(d)) for d in days]
+    # each read is re-ordered differently to show the union binds by name
+    reads = [r.select(*reversed(r.columns)) if i % 2 else r for i, r in enumerate(reads)]
+    return sessions.stack(reads).select(*SCREENING_COLUMNS)
