@@ -58,14 +58,19 @@ def watchlist_counts(sessions: DataFrame, watchlist: DataFrame, aliases: DataFra
 
 
 def watchlist_exceptions(sessions: DataFrame, watchlist: DataFrame, aliases: DataFrame,
-                         cinemas: DataFrame) -> DataFrame:
-    """Out-of-band watch-list sessions, one row each, on every day."""
+                         cinemas: DataFrame, keep_business_day: bool = False) -> DataFrame:
+    """Out-of-band watch-list sessions, one row each, on every day.
+
+    ``op_date`` is the calendar day shown; with ``keep_business_day`` the
+    session's business day is added as ``business_day`` for partitioning.
+    """
     rows = watchlist_rows(sessions, watchlist, aliases).where(~in_time_band("show_ts"))
+    extra = [F.col("op_date").alias("business_day")] if keep_business_day else []
     return rows.join(_area(cinemas), "source_cinema", "left").select(
         "cinema", "city", "film_center", "hall", "film",
         time_of_day("show_ts").alias("session_time"), "bo", "people", "session_status", "seats",
         F.col("source_occupancy").alias("occupancy"),
-        calendar_date("show_ts").alias("op_date"), "fetch_date")
+        calendar_date("show_ts").alias("op_date"), "fetch_date", *extra)
 
 
 def watchlist_range(counts: DataFrame, start: dt.date, end: dt.date, city: str) -> DataFrame:

@@ -68,16 +68,18 @@ def with_kpi_formulas(rows: DataFrame, parent: list[str]) -> DataFrame:
     Rows with a null film take part in the parent totals and are dropped after.
     """
     day_area = Window.partitionBy(*parent)
-    shared = rows.withColumns({
-        f"{m}_percent": share_percent(F.col(m), F.sum(m).over(day_area)) for m in MEASURES})
-    return shared.where(F.col("film").isNotNull()).withColumns({
-        "supply_demand_ratio": r2(safe_div("bo_percent", "session_percent")),
-        "arrange_film_effect": r2(safe_div("people_percent", "seats_percent")),
-        "arrange_film_benefit": r2(safe_div("bo_percent", "seats_percent")),
-        "occupancy": r2(safe_div("people", "seats") * F.lit(100.0)),
-        "people_per_session": r2(safe_div("people", "session")),
-        "avg_price": r2(safe_div("bo", "people")),
-    })
+    totals = rows.select("*", *[F.sum(m).over(day_area).alias(f"_total_{m}") for m in MEASURES])
+    kept = totals.where(F.col("film").isNotNull())
+    shares = {f"{m}_percent": share_percent(F.col(m), F.col(f"_total_{m}")) for m in MEASURES}
+    shared = kept.select(*rows.columns, *[v.alias(k) for k, v in shares.items()])
+    return shared.select(
+        "*",
+        r2(safe_div("bo_percent", "session_percent")).alias("supply_demand_ratio"),
+        r2(safe_div("people_percent", "seats_percent")).alias("arrange_film_effect"),
+        r2(safe_div("bo_percent", "seats_percent")).alias("arrange_film_benefit"),
+        r2(safe_div("people", "seats") * F.lit(100.0)).alias("occupancy"),
+        r2(safe_div("people", "session")).alias("people_per_session"),
+        r2(safe_div("bo", "people")).alias("avg_price"))
 
 
 def _dimension(cinemas: DataFrame) -> DataFrame:

@@ -79,6 +79,13 @@ def latest_snapshot(screenings: DataFrame, as_of=None) -> DataFrame:
     return rows.select(*SCREENING_COLUMNS).dropDuplicates()
 
 
+def snapshot_rows(screenings: DataFrame, fetch_date, snapshot_ts) -> DataFrame:
+    """Rows of one snapshot (fetch date and snapshot time), exact repeats once."""
+    rows = screenings.where((F.col("fetch_date") == F.lit(fetch_date))
+                            & (F.col("snapshot_ts") == F.lit(snapshot_ts)))
+    return rows.select(*SCREENING_COLUMNS).dropDuplicates()
+
+
 def with_business_date(df: DataFrame, ts: str = "show_ts", name: str = "op_date") -> DataFrame:
     return df.withColumn(name, business_date(ts))
 

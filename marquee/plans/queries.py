@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marquee.operators import (competitors, compliance, coverage, kpis, presale, reports,
                                sessions, titles)
+from marquee.plans import jobs
 from marquee.schemas import SCREENING_COLUMNS
+from marquee.session import new_work_dir
+from marquee.sources import sinks
 from marquee.sources.tables import read_table
 
 
@@ -421,3 +424,139 @@ def stack_snapshots(spark: SparkSession, root: str,
     # each read is re-ordered differently to show the union binds by name
     reads = [r.select(*reversed(r.columns)) if i % 2 else r for i, r in enumerate(reads)]
     return sessions.stack(reads).select(*SCREENING_COLUMNS)
+
+
+# --- refresh jobs and table sinks ------------------------------------------------------
+
+def _store(spark: SparkSession, purpose: str) -> jobs.Store:
+    return jobs.Store(spark, new_work_dir(spark, purpose))
+
+
+def _empty_all_levels(spark: SparkSession) -> DataFrame:
+    schema = ("level string, area string, film string, session bigint, people bigint, "
+              "seats bigint, bo decimal(18,2), session_percent double, people_percent double, "
+              "seats_percent double, bo_percent double, supply_demand_ratio double, "
+              "arrange_film_effect double, arrange_film_benefit double, occupancy double, "
+              "people_per_session double, avg_price double, op_date date, fetch_date date")
+    return spark.createDataFrame([], schema)
+
+
+def intraday_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the KPI tables and detail for today to +21 days from today's newest snapshot."""
+    out = jobs.intraday_kpi_refresh(_t(spark, root, "screenings"), _t(spark, root, "cinemas"),
+                                    _t(spark, root, "title_aliases"), _store(spark, "intraday"))
+    return out if out is not None else _empty_all_levels(spark)
+
+
+def close_day(spark: SparkSession, root: str) -> DataFrame:
+    """Restate yesterday's business day from yesterday's last snapshot."""
+    out = jobs.close_day(_t(spark, root, "screenings"), _t(spark, root, "cinemas"),
+                         _t(spark, root, "title_aliases"), _t(spark, root, "watchlist"),
+                         _store(spark, "close-day"))
+    return out if out is not None else _empty_all_levels(spark)
+
+
+def presale_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Store today's advance-sales KPIs for today and the next two show days."""
+    return jobs.presale_refresh(_t(spark, root, "screenings"), _t(spark, root, "cinemas"),
+                                _t(spark, root, "title_aliases"), _store(spark, "presale"))
+
+
+def watchlist_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Store today's watch-list counts and exceptions."""
+    return jobs.watchlist_refresh(_t(spark, root, "screenings"), _t(spark, root, "cinemas"),
+                                  _t(spark, root, "title_aliases"), _t(spark, root, "watchlist"),
+                                  _store(spark, "watchlist"))
+
+
+def status_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Reload status counts and unscheduled pairs."""
+    return jobs.status_refresh(_t(spark, root, "screenings"), _t(spark, root, "cinemas"),
+                               _t(spark, root, "title_aliases"), _store(spark, "status"))
+
+
+def tag_audit_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Reload the tag audit table."""
+    return jobs.tag_audit_refresh(_t(spark, root, "screenings"), _t(spark, root, "cinemas"),
+                                  _store(spark, "tag-audit"))
+
+
+def competitor_price_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Reload own and competitor prices from the latest valid feed pull."""
+    return jobs.competitor_price_refresh(_t(spark, root, "price_pages"), _t(spark, root, "cinemas"),
+                                         _t(spark, root, "competitors"),
+                                         _t(spark, root, "merged_sites"), _store(spark, "prices"))
+
+
+def top_film_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Export the daily top-film gap report and return its rows."""
+    export = new_work_dir(spark, "gap-report") + "/report"
+    return jobs.top_film_gap_report(_t(spark, root, "screenings"), _t(spark, root, "cinemas"),
+                                    _t(spark, root, "suspended_cinemas"),
+                                    _t(spark, root, "title_aliases"), export)
+
+
+def report_replication(spark: SparkSession, root: str) -> DataFrame:
+    """Load today's KPI and presale slices, then copy the cinema slices to a second store."""
+    screenings = _t(spark, root, "screenings")
+    as_of = sessions.latest_fetch_date(screenings)
+    primary = _store(spark, "primary")
+    args = (screenings, _t(spark, root, "cinemas"), _t(spark, root, "title_aliases"))
+    jobs.intraday_kpi_refresh(*args, primary, as_of)
+    jobs.presale_refresh(*args, primary, as_of)
+    return jobs.report_replication(primary, _store(spark, "replica"), as_of)
+
+
+def append_table(spark: SparkSession, root: str,
+                 days: tuple[dt.date, ...] = (dt.date(2025, 3, 30), dt.date(2025, 3, 31))) -> DataFrame:
+    """Append two days of city KPIs to an empty table, one slice after the other."""
+    cols = ["city", "film", "session", "bo", "op_date", "fetch_date"]
+    city = film_kpis_city(spark, root).select(*cols)
+    target = _store(spark, "append").path("film_city")
+    for day in days:
+        sinks.append_table(city.where(F.col("op_date") == F.lit(day)), target, ["op_date"])
+    return sinks.read_stored(spark, target).select(*cols)
+
+
+def replace_slice(spark: SparkSession, root: str) -> DataFrame:
+    """Store one fetch date's cinema KPIs from its oldest snapshot, then replace them from its newest."""
+    screenings = _t(spark, root, "screenings")
+    per_day = screenings.groupBy("fetch_date").agg(
+        F.count_distinct("snapshot_ts").alias("n"), F.min("snapshot_ts").alias("oldest"),
+        F.max("snapshot_ts").alias("newest"))
+    day = per_day.where(F.col("n") >= 2).orderBy(F.desc("fetch_date")).first()
+    cols = ["op_date", "source_cinema", "film", "session", "bo", "fetch_date"]
+    target = _store(spark, "slice").path("film_cinema")
+    if day is None:
+        return spark.createDataFrame([], "op_date date, source_cinema string, film string, "
+                                         "session bigint, bo decimal(18,2), fetch_date date")
+    horizon_end = day["fetch_date"] + dt.timedelta(days=21)
+
+    def cinema_kpis(snapshot_ts):
+        rows = sessions.with_business_date(
+            sessions.snapshot_rows(screenings, day["fetch_date"], snapshot_ts))
+        rows = sessions.active(rows.where(
+            F.col("op_date").between(F.lit(day["fetch_date"]), F.lit(horizon_end))))
+        out = kpis.film_kpis(rows, _t(spark, root, "cinemas"), _t(spark, root, "title_aliases"),
+                             "cinema")
+        return out.select(*cols)
+
+    static = {"fetch_date": day["fetch_date"]}
+    sinks.replace_partitions(cinema_kpis(day["oldest"]), target, ["fetch_date", "op_date"], static)
+    newest = cinema_kpis(day["newest"])
+    for _ in range(2):  # a replayed replacement leaves the same table
+        sinks.replace_partitions(newest, target, ["fetch_date", "op_date"], static)
+    return sinks.read_stored(spark, target).select(*cols)
+
+
+def replace_table(spark: SparkSession, root: str) -> DataFrame:
+    """Load status counts as of the previous fetch date, then fully reload them as of the latest."""
+    screenings = _t(spark, root, "screenings")
+    days = [r[0] for r in screenings.select("fetch_date").distinct()
+            .orderBy(F.desc("fetch_date")).limit(2).collect()]
+    cols = ["op_date", "source_cinema", "film", "status_total", "fetch_date"]
+    target = _store(spark, "reload").path("film_session_status")
+    args = (screenings, _t(spark, root, "cinemas"), _t(spark, root, "title_aliases"))
+    for as_of in reversed(days):
+        sinks.replace_table(coverage.status_counts(*args, as_of).select(*cols), target)
+    return sinks.read_stored(spark, target).select(*cols)

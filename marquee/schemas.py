@@ -63,3 +63,52 @@ KPI_COLUMNS = ["film", *MEASURES, *SHARES, *INDEXES, *UNIT_METRICS]
 
 AREA_COLUMNS = ["cinema", "city", "film_center"]
 STATUS_COLUMNS = ["status_open", "status_plan", "status_approve", "status_total"]
+
+CINEMAS = T.StructType([
+    T.StructField("source_cinema", T.StringType()),
+    T.StructField("cinema", T.StringType()),
+    T.StructField("cinema_code", T.StringType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("film_center", T.StringType()),
+    T.StructField("op_status", T.IntegerType()),
+])
+COMPETITORS = T.StructType([
+    T.StructField("cinema_code", T.StringType()),
+    T.StructField("cinema", T.StringType()),
+    T.StructField("compete_cinema_code", T.StringType()),
+    T.StructField("compete_cinema_name", T.StringType()),
+])
+MERGED_SITES = T.StructType([
+    T.StructField("site_code", T.StringType()),
+    T.StructField("cinema_code", T.StringType()),
+    T.StructField("cinema", T.StringType()),
+])
+WATCHLIST = T.StructType([T.StructField("film", T.StringType())])
+TITLE_ALIASES = T.StructType([
+    T.StructField("variant", T.StringType()),
+    T.StructField("film", T.StringType()),
+])
+SUSPENDED_CINEMAS = T.StructType([T.StructField("cinema", T.StringType())])
+USER_GRANTS = T.StructType([
+    T.StructField("username", T.StringType()),
+    T.StructField("role", T.StringType()),
+    T.StructField("area", T.StringType()),
+])
+FORECASTS = T.StructType([
+    T.StructField("cinema", T.StringType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("film_center", T.StringType()),
+    T.StructField("film", T.StringType()),
+    T.StructField("predict_bo", T.DecimalType(18, 2)),
+    T.StructField("predict_bo_percent", T.DoubleType()),
+    T.StructField("predict_date", T.DateType()),
+    T.StructField("fetch_date", T.DateType()),
+])
+
+# Declared schema of every input table, by table name.
+INPUTS = {
+    "screenings": SCREENINGS, "cinemas": CINEMAS, "competitors": COMPETITORS,
+    "merged_sites": MERGED_SITES, "price_pages": PRICE_PAGE, "watchlist": WATCHLIST,
+    "title_aliases": TITLE_ALIASES, "suspended_cinemas": SUSPENDED_CINEMAS,
+    "user_grants": USER_GRANTS, "forecasts": FORECASTS,
+}
