@@ -436,3 +436,6 @@ UNION ALL SELECT 'cinema', source_cinema, {_KPI_COLS} FROM ({FILM_KPIS_CINEMA})"
 
 STACK_SNAPSHOTS = """SELECT * FROM screenings
 WHERE fetch_date IN (DATE '2025-03-20', DATE '2025-03-21', DATE '2025-03-22')"""
+
+INTRADAY_KPI_REFRESH = f"""SELECT * FROM ({FILM_KPIS_ALL_LEVELS})
+WHERE op_date >= (SELECT max(fetch_date) FROM screenings)"""

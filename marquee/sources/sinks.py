@@ -45,14 +45,16 @@ def register_table(spark: SparkSession, path: str, like: DataFrame,
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
-                       static: dict[str, object]) -> None:
+                       static: dict[str, object] | None = None) -> None:
     """Replace the slice of ``path`` given by ``static`` partition values with ``df``.
 
-    ``static`` names a prefix of ``partition_by``; the remaining partition
-    columns are taken from the rows. All existing partitions under the slice
-    are removed by the overwrite, so a slice that loses rows loses them in
-    the table too.
+    ``static`` names some of ``partition_by``; the remaining partition columns
+    are taken from the rows. All existing partitions under the slice are
+    removed by the overwrite, so a slice that loses rows loses them in the
+    table too. Without ``static``, exactly the partitions present in ``df``
+    are replaced.
     """
+    static = static or {}
     spark = df.sparkSession
     order = [c for c in partition_by if c in static] + [c for c in partition_by if c not in static]
     name = register_table(spark, path, df, order)
@@ -60,6 +62,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
     dynamic = [c for c in order if c not in static]
     spec = ", ".join([f"`{c}` = {_literal(static[c])}" for c in order if c in static]
                      + [f"`{c}`" for c in dynamic])
+    partition_clause = f"PARTITION ({spec})" if spec else ""
     view = f"{name}_incoming"
     rows = df.select(*data, *dynamic)
     if dynamic:
@@ -68,10 +71,10 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
         rows = rows.hint("rebalance", *dynamic)
     rows.createOrReplaceTempView(view)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static" if static else "dynamic")
     try:
         cols = ", ".join(f"`{c}`" for c in [*data, *dynamic])
-        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {cols} FROM {view}")
+        spark.sql(f"INSERT OVERWRITE TABLE {name} {partition_clause} SELECT {cols} FROM {view}")
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         spark.catalog.dropTempView(view)
