@@ -560,3 +560,11 @@ def replace_table(spark: SparkSession, root: str) -> DataFrame:
     for as_of in reversed(days):
         sinks.replace_table(coverage.status_counts(*args, as_of).select(*cols), target)
     return sinks.read_stored(spark, target).select(*cols)
+
+
+def box_office_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next-day box office and share per cinema and film, fitted on the known days."""
+    from marquee.operators import forecast
+    return forecast.box_office_forecast(_t(spark, root, "screenings"), _t(spark, root, "cinemas"),
+                                        _t(spark, root, "title_aliases"),
+                                        _t(spark, root, "forecasts"))
