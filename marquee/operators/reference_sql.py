@@ -439,3 +439,10 @@ WHERE fetch_date IN (DATE '2025-03-20', DATE '2025-03-21', DATE '2025-03-22')"""
 
 INTRADAY_KPI_REFRESH = f"""SELECT * FROM ({FILM_KPIS_ALL_LEVELS})
 WHERE op_date >= (SELECT max(fetch_date) FROM screenings)"""
+
+_PRESALE_COLS = _KPI_COLS.replace("op_date", "presale_date")
+
+PRESALE_KPIS_ALL_LEVELS = f"""SELECT 'chain' AS level, CAST(NULL AS VARCHAR) AS area, {_PRESALE_COLS} FROM ({PRESALE_KPIS_CHAIN})
+UNION ALL SELECT 'center', film_center, {_PRESALE_COLS} FROM ({PRESALE_KPIS_CENTER})
+UNION ALL SELECT 'city', city, {_PRESALE_COLS} FROM ({PRESALE_KPIS_CITY})
+UNION ALL SELECT 'cinema', source_cinema, {_PRESALE_COLS} FROM ({PRESALE_KPIS_CINEMA})"""

@@ -568,3 +568,10 @@ def box_office_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.box_office_forecast(_t(spark, root, "screenings"), _t(spark, root, "cinemas"),
                                         _t(spark, root, "title_aliases"),
                                         _t(spark, root, "forecasts"))
+
+
+def presale_kpis_all_levels(spark: SparkSession, root: str) -> DataFrame:
+    """All four presale KPI levels from one pass over the presale sessions."""
+    return presale.presale_kpis_all_levels(_t(spark, root, "screenings"),
+                                           _t(spark, root, "cinemas"),
+                                           _t(spark, root, "title_aliases"))

@@ -39,6 +39,7 @@ CASES = {
     "presale_kpis_center": R.PRESALE_KPIS_CENTER,
     "presale_kpis_chain": R.PRESALE_KPIS_CHAIN,
     "presale_kpis_cinema": R.PRESALE_KPIS_CINEMA,
+    "presale_kpis_all_levels": R.PRESALE_KPIS_ALL_LEVELS,
     "presale_kpis_city": R.PRESALE_KPIS_CITY,
     "presale_sessions": R.PRESALE_SESSIONS,
     "presale_trend": R.PRESALE_TREND,
