@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, functions as F
 
 from marquee.constants import RELATION_COMPETITOR, RELATION_OWN
-from marquee.schemas import PRICE_ROW
+from marquee.schemas import PRICE_PAGE, PRICE_ROW
 
 PAIR_COLUMNS = ["cinema_code", "cinema", "compete_cinema_code", "compete_cinema_name",
                 "compete_relation", "city", "film_center"]
@@ -34,6 +34,11 @@ def dedupe(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return df.dropDuplicates(columns) if columns else df.dropDuplicates()
 
 
+def read_price_pages(spark, path: str) -> DataFrame:
+    """Landed price-feed pages (JSON lines, one page per line) with the declared nested schema."""
+    return spark.read.schema(PRICE_PAGE).json(path)
+
+
 def latest_pull_date(price_pages: DataFrame):
     """The greatest fetch date of the feed (one scalar)."""
     return price_pages.agg(F.max("fetch_date")).first()[0]

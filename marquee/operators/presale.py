@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from marquee.constants import PRESALE_LEAD_DAYS, PRESALE_SNAPSHOT_DAYS
 from marquee.operators import kpis
@@ -29,14 +29,23 @@ def presale_calendar(screenings: DataFrame, days: int = PRESALE_SNAPSHOT_DAYS,
         F.col("fetch_date"), F.date_add(F.col("fetch_date"), lead))).alias("presale_date"))
 
 
-def presale_sessions(screenings: DataFrame, lead: int = PRESALE_LEAD_DAYS) -> DataFrame:
-    """Open sessions of each fetch date's newest snapshot showing on that day or the next ``lead``."""
+def presale_sessions(screenings: DataFrame, lead: int = PRESALE_LEAD_DAYS,
+                     calendar: DataFrame | None = None) -> DataFrame:
+    """Open sessions of each fetch date's newest snapshot showing on that day or the next ``lead``.
+
+    With a ``calendar`` of (fetch_date, presale_date) pairs, only listed pairs
+    are kept (a broadcast semi join: the calendar has a few rows per day).
+    """
     catalog = snapshot_catalog(screenings).select("fetch_date", "snapshot_ts")
     rows = with_business_date(screenings, name="presale_date").join(
         F.broadcast(catalog), ["fetch_date", "snapshot_ts"], "left_semi")
     window = F.col("presale_date").between(F.col("fetch_date"),
                                            F.date_add(F.col("fetch_date"), lead))
-    return open_only(rows.where(window)).select(*SCREENING_COLUMNS, "presale_date").dropDuplicates()
+    kept = open_only(rows.where(window))
+    if calendar is not None:
+        pairs = calendar.select("fetch_date", "presale_date").distinct()
+        kept = kept.join(F.broadcast(pairs), ["fetch_date", "presale_date"], "left_semi")
+    return kept.select(*SCREENING_COLUMNS, "presale_date").dropDuplicates()
 
 
 def presale_kpis(screenings: DataFrame, cinemas: DataFrame, aliases: DataFrame,
@@ -52,24 +61,30 @@ def presale_kpis_all_levels(screenings: DataFrame, cinemas: DataFrame,
 
 
 def presale_trend(city_kpis: DataFrame, metric: str, presale_date: dt.date,
-                  city: str) -> DataFrame:
+                  city: str, lead: int = PRESALE_LEAD_DAYS) -> DataFrame:
     """Dense (film, fetch_date) series of one metric for one show day and city.
 
-    The axis is the fetch dates that have any row; a film missing on an axis
-    date gets 0. Pivoting on fetch_date (one column per axis date, at most a
-    few) and unpivoting back fills the gaps without pairing tables.
+    A show day is seen by the snapshot days from ``lead`` days before it up to
+    itself, so those are the only candidate axis dates: pivoting on them (one
+    column each) and unpivoting back fills a film's gaps with 0 without pairing
+    tables. Candidate dates where no film has a row are not on the axis.
     """
     rows = city_kpis.where((F.col("presale_date") == F.lit(presale_date))
                            & (F.col("city") == F.lit(city)))
+    days = [(presale_date - dt.timedelta(days=i)).isoformat() for i in range(lead, -1, -1)]
     cells = rows.select("film", F.date_format("fetch_date", "yyyy-MM-dd").alias("day"),
-                        F.col(metric).cast("double").alias("value"))
-    wide = cells.groupBy("film").pivot("day").agg(F.first("value"))
-    days = [c for c in wide.columns if c != "film"]
-    if not days:
-        return cells.select("film", F.to_date("day").alias("fetch_date"), "value")
-    long = wide.fillna(0.0, subset=days).unpivot("film", days, "day", "value")
-    return long.select("film", F.to_date("day").alias("fetch_date"),
-                       F.col("value").cast("double").alias("value"))
+                        F.col(metric).cast("double").alias("value"),
+                        F.lit(True).alias("seen"))
+    wide = cells.groupBy("film").pivot("day", days).agg(
+        F.first("value").alias("value"), F.max("seen").alias("seen"))
+    long = wide.select("film", F.explode(F.array(*[
+        F.struct(F.lit(d).alias("day"), F.col(f"{d}_value").alias("value"),
+                 F.coalesce(F.col(f"{d}_seen"), F.lit(False)).alias("seen")) for d in days
+    ])).alias("cell")).select("film", "cell.*")
+    on_axis = Window.partitionBy("day")
+    dense = long.withColumn("axis", F.max("seen").over(on_axis)).where(F.col("axis"))
+    return dense.select("film", F.to_date("day").alias("fetch_date"),
+                        F.coalesce(F.col("value"), F.lit(0.0)).alias("value"))
 
 
 def presale_trend_wide(trend: DataFrame) -> DataFrame:

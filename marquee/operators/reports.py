@@ -53,6 +53,15 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_no") -> Dat
     return numbered.drop("_part", "_id", "_offset")
 
 
+def paginate(df: DataFrame, order: list[Column], page: int = 1,
+             size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """One 1-based page of ``df`` in ``order`` (which should end in a unique tie-break).
+
+    Planned as a per-partition top-(page * size) followed by a small merge.
+    """
+    return df.orderBy(*order).offset((page - 1) * size).limit(size)
+
+
 def daily_report(city_kpis: DataFrame, op_date: dt.date, city: str,
                  film: str | None = None) -> DataFrame:
     """One day of the city KPI report for one city, busiest films first, numbered.

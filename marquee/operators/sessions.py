@@ -16,9 +16,12 @@ twice, or a line repeated inside one) are removed after filtering.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window, functions as F
 
-from marquee.constants import ACTIVE_STATUSES, KPI_HORIZON_DAYS, STATUS_OPEN
+from marquee.constants import (ACTIVE_STATUSES, BUSINESS_DAY_CUTOFF_HOURS, KPI_HORIZON_DAYS,
+                               STATUS_OPEN)
 from marquee.functions import business_date, calendar_date, hour_minute, time_of_day
 from marquee.schemas import SCREENING_COLUMNS
 
@@ -66,16 +69,16 @@ def newest_snapshot_ts(screenings: DataFrame, fetch_date):
 def latest_snapshot(screenings: DataFrame, as_of=None) -> DataFrame:
     """Rows of the newest snapshot of fetch date ``as_of``, exact repeats once.
 
-    ``as_of`` defaults to the greatest fetch date. The day and its newest
-    snapshot time are resolved first as two scalars, so the row selection is a
-    pair of literal predicates that reach the Parquet scan and skip every row
-    group (or partition) of other days.
+    ``as_of`` defaults to the greatest fetch date, resolved first as one scalar,
+    so the day predicate is a literal that reaches the Parquet scan and skips
+    every row group (or partition) of other days. The day's newest snapshot
+    time is a one-row aggregate of the same pruned scan, broadcast as a filter.
     """
     if as_of is None:
         as_of = latest_fetch_date(screenings)
-    snapshot = newest_snapshot_ts(screenings, as_of)
-    rows = screenings.where((F.col("fetch_date") == F.lit(as_of))
-                            & (F.col("snapshot_ts") == F.lit(snapshot)))
+    day = screenings.where(F.col("fetch_date") == F.lit(as_of))
+    newest = day.agg(F.max("snapshot_ts").alias("snapshot_ts"))
+    rows = day.join(F.broadcast(newest), "snapshot_ts", "left_semi")
     return rows.select(*SCREENING_COLUMNS).dropDuplicates()
 
 
@@ -105,6 +108,17 @@ def within_horizon(df: DataFrame, start: str = "fetch_date", days: int = KPI_HOR
     return df.where(F.col(day).between(F.col(start), F.date_add(F.col(start), days)))
 
 
+def on_business_days(df: DataFrame, first_day, last_day) -> DataFrame:
+    """Rows whose business day is in [first_day, last_day], as a range on ``show_ts``.
+
+    The half-open range [first_day 06:00, last_day + 1 06:00) compares the raw
+    column with literals, so it reaches the Parquet scan as a pushed filter.
+    """
+    start = dt.datetime.combine(first_day, dt.time(BUSINESS_DAY_CUTOFF_HOURS))
+    end = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time(BUSINESS_DAY_CUTOFF_HOURS))
+    return df.where((F.col("show_ts") >= F.lit(start)) & (F.col("show_ts") < F.lit(end)))
+
+
 def governing_sessions(screenings: DataFrame, statuses: tuple[str, ...] = ACTIVE_STATUSES,
                        horizon_days: int = KPI_HORIZON_DAYS) -> DataFrame:
     """Sessions of each business day from the snapshot that governs that day.
