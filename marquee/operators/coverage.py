@@ -65,7 +65,8 @@ def unscheduled_films(screenings: DataFrame, cinemas: DataFrame, aliases: DataFr
                       horizon_days: int = STATUS_HORIZON_DAYS) -> DataFrame:
     """Operating cinema × film pairs per day where the film shows somewhere but not there."""
     as_of = as_of or latest_fetch_date(screenings)
-    counts = _status_rows(screenings, aliases, as_of, horizon_days)
+    # small aggregate read twice below: pinned once
+    counts = _status_rows(screenings, aliases, as_of, horizon_days).checkpoint()
     day_films = counts.select("op_date", "film").distinct()
     grid = cinema_days(_operating(cinemas).drop("cinema_code"), as_of, horizon_days)
     candidates = grid.join(day_films, "op_date", "inner")
@@ -82,21 +83,35 @@ def eligible_cinemas(cinemas: DataFrame, suspended: DataFrame) -> DataFrame:
             .select("cinema_code", "cinema", "city", "film_center"))
 
 
-def top_films_per_day(screenings: DataFrame, cinemas: DataFrame, aliases: DataFrame,
-                      as_of: dt.date | None = None, n: int = 3,
-                      horizon_days: int = KPI_HORIZON_DAYS) -> DataFrame:
-    """The ``n`` films with most active sessions per business day at known cinemas."""
+def _latest_film_counts(screenings: DataFrame, aliases: DataFrame, as_of: dt.date,
+                        horizon_days: int) -> DataFrame:
+    """Active and open session counts per (op_date, source_cinema, film) of the latest snapshot."""
     rows = active(within_horizon(latest_sessions(screenings, as_of), "fetch_date", horizon_days))
-    raw = rows.groupBy("op_date", "source_cinema", "film_raw").agg(F.count(F.lit(1)).alias("n"))
-    known = raw.join(cinemas.select("source_cinema"), "source_cinema", "left_semi")
-    titled = with_film(known, aliases).where(F.col("film").isNotNull())
-    per_film = titled.groupBy("op_date", "film").agg(F.sum("n").alias("total_session"))
+    raw = rows.groupBy("op_date", "source_cinema", "film_raw").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("session_status") == F.lit(STATUS_OPEN)).alias("n_open"))
+    titled = with_film(raw, aliases).where(F.col("film").isNotNull())
+    return titled.groupBy("op_date", "source_cinema", "film").agg(
+        F.sum("n").alias("n"), F.sum("n_open").alias("n_open"))
+
+
+def _rank_films(counts: DataFrame, cinemas: DataFrame, n: int) -> DataFrame:
+    known = counts.join(cinemas.select("source_cinema"), "source_cinema", "left_semi")
+    per_film = known.groupBy("op_date", "film").agg(F.sum("n").alias("total_session"))
     order = Window.partitionBy("op_date").orderBy(F.desc("total_session"), F.asc("film"))
     return (per_film.withColumn("rank", F.row_number().over(order).cast("int"))
             .where(F.col("rank") <= n)
             .select("op_date", "rank", "film", "total_session"))
 
 
+def top_films_per_day(screenings: DataFrame, cinemas: DataFrame, aliases: DataFrame,
+                      as_of: dt.date | None = None, n: int = 3,
+                      horizon_days: int = KPI_HORIZON_DAYS) -> DataFrame:
+    """The ``n`` films with most active sessions per business day at known cinemas."""
+    as_of = as_of or latest_fetch_date(screenings)
+    return _rank_films(_latest_film_counts(screenings, aliases, as_of, horizon_days), cinemas, n)
+
+
 def top_film_gaps(screenings: DataFrame, cinemas: DataFrame, suspended: DataFrame,
                   aliases: DataFrame, as_of: dt.date | None = None, n: int = 3,
                   lead_days: tuple[int, ...] = (1, 2)) -> DataFrame:
@@ -106,18 +121,15 @@ def top_film_gaps(screenings: DataFrame, cinemas: DataFrame, suspended: DataFram
     """
     as_of = as_of or latest_fetch_date(screenings)
     days = [as_of + dt.timedelta(days=d) for d in lead_days]
-    top = (top_films_per_day(screenings, cinemas, aliases, as_of, n)
-           .where(F.col("op_date").isin(days))
+    # one small aggregate feeds both the ranking and the open-session check
+    counts = _latest_film_counts(screenings, aliases, as_of, KPI_HORIZON_DAYS).checkpoint()
+    top = (_rank_films(counts, cinemas, n).where(F.col("op_date").isin(days))
            .select(F.col("op_date").alias("presale_date"), "film"))
     eligible = (eligible_cinemas(cinemas, suspended)
                 .join(cinemas.select("cinema_code", "source_cinema"), "cinema_code")
                 .withColumn("presale_date", F.explode(F.array(*[F.lit(d) for d in days]))))
     candidates = eligible.join(top, "presale_date", "inner")
-    open_rows = (latest_sessions(screenings, as_of)
-                 .where(F.col("session_status") == F.lit(STATUS_OPEN))
-                 .where(F.col("op_date").isin(days))
-                 .select("op_date", "source_cinema", "film_raw").distinct())
-    open_films = with_film(open_rows, aliases).select(
+    open_films = counts.where(F.col("n_open") > 0).select(
         F.col("op_date").alias("presale_date"), "source_cinema", "film")
     return candidates.join(open_films, ["presale_date", "source_cinema", "film"], "left_anti").select(
         "presale_date", "cinema_code", "cinema", "city", "film_center", "film")

@@ -16,8 +16,8 @@ Plan shape, chosen for very large snapshot tables:
    cinema dimension for its area), and the area's day totals are a window
    over the already small level rows.
 
-All four levels derive from the same cinema measures, so a plan holding several
-levels shares one exchange for the expensive part.
+All four levels derive from the same cinema measures; a result holding several
+levels checkpoints them once and reads them four times.
 """
 
 from __future__ import annotations
@@ -111,8 +111,14 @@ def film_kpis(sessions: DataFrame, cinemas: DataFrame, aliases: DataFrame, level
 
 def film_kpis_all_levels(sessions: DataFrame, cinemas: DataFrame, aliases: DataFrame,
                          days: tuple[str, ...] = OPERATING_DAYS) -> DataFrame:
-    """The four levels as one result with ``level`` and ``area`` columns."""
-    measures = cinema_measures(sessions, aliases, days)
+    """The four levels as one result with ``level`` and ``area`` columns.
+
+    The cinema measures are computed once and pinned with a reliable
+    checkpoint (they are aggregated, so small): each level pushes its own
+    filters down, which would otherwise make Spark rescan the snapshots per
+    level instead of sharing one exchange.
+    """
+    measures = cinema_measures(sessions, aliases, days).checkpoint()
     parts = []
     for level, area in LEVEL_AREA.items():
         rows = level_kpis(measures, cinemas, level, days)

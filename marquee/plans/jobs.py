@@ -60,12 +60,20 @@ def current_rows(stored: DataFrame, day: str = "op_date") -> DataFrame:
     return stored.join(newest, [day, "fetch_date"], "left_semi")
 
 
-def _snapshot_sessions(screenings: DataFrame, fetch_date: dt.date,
-                       first_day: dt.date, last_day: dt.date) -> DataFrame:
-    """Active sessions of ``fetch_date``'s newest snapshot with business days in range."""
-    rows = sessions.latest_sessions(screenings, fetch_date)
-    return sessions.active(rows.where(F.col("op_date").between(F.lit(first_day), F.lit(last_day))),
-                           ACTIVE_STATUSES)
+def pinned_snapshot(screenings: DataFrame, fetch_date: dt.date) -> DataFrame:
+    """``fetch_date``'s newest snapshot with business days, pinned once for several writes.
+
+    One day's snapshot is selected with pushed-down literal filters and saved
+    with a reliable checkpoint, so the tables built from it neither rescan the
+    input nor depend on a lost executor's memory.
+    """
+    return sessions.latest_sessions(screenings, fetch_date).checkpoint()
+
+
+def _in_days(snapshot: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Active sessions of a pinned snapshot with business days in [first_day, last_day]."""
+    return sessions.active(snapshot.where(
+        F.col("op_date").between(F.lit(first_day), F.lit(last_day))), ACTIVE_STATUSES)
 
 
 def _has_snapshot(screenings: DataFrame, fetch_date: dt.date) -> bool:
@@ -83,9 +91,9 @@ def _write_kpi_levels(sessions_df: DataFrame, cinemas: DataFrame, aliases: DataF
                            partitions, static)
 
 
-def _log_load(screenings: DataFrame, store: Store, fetch_date: dt.date) -> None:
-    newest = sessions.newest_snapshot_ts(screenings, fetch_date)
-    log = screenings.sparkSession.createDataFrame(
+def _log_load(snapshot: DataFrame, store: Store, fetch_date: dt.date) -> None:
+    newest = snapshot.agg(F.max("snapshot_ts")).first()[0]
+    log = snapshot.sparkSession.createDataFrame(
         [(fetch_date, newest)], "fetch_date date, update_time timestamp_ntz")
     replace_partitions(log, store.path("update_timelist"), ["fetch_date"],
                        {"fetch_date": fetch_date})
@@ -106,7 +114,8 @@ def read_all_levels(store: Store, tables=KPI_TABLES, days=("op_date", "fetch_dat
 
 
 def intraday_kpi_refresh(screenings: DataFrame, cinemas: DataFrame, aliases: DataFrame,
-                         store: Store, as_of: dt.date | None = None) -> DataFrame:
+                         store: Store, as_of: dt.date | None = None,
+                         snapshot: DataFrame | None = None) -> DataFrame:
     """Rebuild the four KPI tables and session detail for [L, L+21] from L's newest snapshot.
 
     Replaces the slice ``fetch_date = L`` and logs the load last. Returns the
@@ -115,30 +124,31 @@ def intraday_kpi_refresh(screenings: DataFrame, cinemas: DataFrame, aliases: Dat
     as_of = as_of or sessions.latest_fetch_date(screenings)
     if as_of is None or not _has_snapshot(screenings, as_of):
         return read_all_levels(store) if store.exists("film_total") else None
-    rows = _snapshot_sessions(screenings, as_of, as_of,
-                              as_of + dt.timedelta(days=KPI_HORIZON_DAYS))
+    snapshot = snapshot if snapshot is not None else pinned_snapshot(screenings, as_of)
+    rows = _in_days(snapshot, as_of, as_of + dt.timedelta(days=KPI_HORIZON_DAYS))
     static = {"fetch_date": as_of}
     _write_kpi_levels(rows, cinemas, aliases, store, static)
     replace_partitions(kpis.session_detail(rows, cinemas, aliases), store.path("session_detail"),
                        OPERATING_PARTITIONS, static)
-    _log_load(screenings, store, as_of)
+    _log_load(snapshot, store, as_of)
     return read_all_levels(store).where(F.col("fetch_date") == F.lit(as_of))
 
 
 def presale_refresh(screenings: DataFrame, cinemas: DataFrame, aliases: DataFrame,
-                    store: Store, as_of: dt.date | None = None) -> DataFrame:
+                    store: Store, as_of: dt.date | None = None,
+                    snapshot: DataFrame | None = None) -> DataFrame:
     """Store presale KPIs of L's newest snapshot for show days L..L+2 at all four levels.
 
     Only the slice ``fetch_date = L`` is replaced; earlier fetch dates stay, so
     trends across snapshot days remain. Returns the stored cinema rows of L.
     """
     as_of = as_of or sessions.latest_fetch_date(screenings)
-    rows = sessions.open_only(_snapshot_sessions(screenings, as_of, as_of,
-                                                 as_of + dt.timedelta(days=2)))
+    snapshot = snapshot if snapshot is not None else pinned_snapshot(screenings, as_of)
+    rows = sessions.open_only(_in_days(snapshot, as_of, as_of + dt.timedelta(days=2)))
     rows = rows.withColumnRenamed("op_date", "presale_date")
     _write_kpi_levels(rows, cinemas, aliases, store, {"fetch_date": as_of}, kpis.PRESALE_DAYS,
                       PRESALE_TABLES, PRESALE_PARTITIONS)
-    _log_load(screenings, store, as_of)
+    _log_load(snapshot, store, as_of)
     cinema_cols = ["source_cinema", "cinema", "city", "film_center", *KPI_COLUMNS,
                    "presale_date", "fetch_date"]
     return store.read(PRESALE_TABLES["cinema"]).where(
@@ -146,8 +156,8 @@ def presale_refresh(screenings: DataFrame, cinemas: DataFrame, aliases: DataFram
 
 
 def watchlist_refresh(screenings: DataFrame, cinemas: DataFrame, aliases: DataFrame,
-                      watchlist: DataFrame, store: Store,
-                      as_of: dt.date | None = None) -> DataFrame:
+                      watchlist: DataFrame, store: Store, as_of: dt.date | None = None,
+                      snapshot: DataFrame | None = None) -> DataFrame:
     """Count in-band watch-list sessions and list out-of-band ones from L's newest snapshot.
 
     Both tables replace the slice ``fetch_date = L``; exceptions are
@@ -155,7 +165,8 @@ def watchlist_refresh(screenings: DataFrame, cinemas: DataFrame, aliases: DataFr
     the day that scheduled them.
     """
     as_of = as_of or sessions.latest_fetch_date(screenings)
-    rows = _snapshot_sessions(screenings, as_of, as_of, as_of + dt.timedelta(days=KPI_HORIZON_DAYS))
+    snapshot = snapshot if snapshot is not None else pinned_snapshot(screenings, as_of)
+    rows = _in_days(snapshot, as_of, as_of + dt.timedelta(days=KPI_HORIZON_DAYS))
     static = {"fetch_date": as_of}
     counts = compliance.watchlist_counts(rows, watchlist, aliases, cinemas)
     replace_partitions(counts, store.path("red_film_data"), ["fetch_date"], static)
@@ -163,7 +174,7 @@ def watchlist_refresh(screenings: DataFrame, cinemas: DataFrame, aliases: DataFr
                                                  keep_business_day=True)
     replace_partitions(exceptions, store.path("red_film_abnormal"),
                        ["fetch_date", "business_day"], static)
-    _log_load(screenings, store, as_of)
+    _log_load(snapshot, store, as_of)
     return store.read("red_film_data").where(F.col("fetch_date") == F.lit(as_of)).select(
         *counts.columns)
 
@@ -220,14 +231,15 @@ def close_day(screenings: DataFrame, cinemas: DataFrame, aliases: DataFrame,
     day = as_of - dt.timedelta(days=1)
     if not _has_snapshot(screenings, day):
         return None
-    rows = _snapshot_sessions(screenings, day, day, day)
+    snapshot = pinned_snapshot(screenings, day)
+    rows = _in_days(snapshot, day, day)
     static = {"fetch_date": day, "op_date": day}
     _write_kpi_levels(rows, cinemas, aliases, store, static)
     replace_partitions(kpis.session_detail(rows, cinemas, aliases), store.path("session_detail"),
                        OPERATING_PARTITIONS, static)
-    presale_refresh(screenings, cinemas, aliases, store, day)
-    watchlist_refresh(screenings, cinemas, aliases, watchlist, store, day)
-    _log_load(screenings, store, day)
+    presale_refresh(screenings, cinemas, aliases, store, day, snapshot)
+    watchlist_refresh(screenings, cinemas, aliases, watchlist, store, day, snapshot)
+    _log_load(snapshot, store, day)
     return read_all_levels(store).where(
         (F.col("fetch_date") == F.lit(day)) & (F.col("op_date") == F.lit(day)))
 

@@ -502,8 +502,9 @@ def report_replication(spark: SparkSession, root: str) -> DataFrame:
     as_of = sessions.latest_fetch_date(screenings)
     primary = _store(spark, "primary")
     args = (screenings, _t(spark, root, "cinemas"), _t(spark, root, "title_aliases"))
-    jobs.intraday_kpi_refresh(*args, primary, as_of)
-    jobs.presale_refresh(*args, primary, as_of)
+    snapshot = jobs.pinned_snapshot(screenings, as_of)
+    jobs.intraday_kpi_refresh(*args, primary, as_of, snapshot)
+    jobs.presale_refresh(*args, primary, as_of, snapshot)
     return jobs.report_replication(primary, _store(spark, "replica"), as_of)
 
 

@@ -1,84 +1,56 @@
 """Writing report tables: appends, slice replacement, full reloads and exports.
 
 Report tables are Parquet folders partitioned by their date columns. A slice
-(for example ``fetch_date = L``) is replaced with Spark's static-partition
-``INSERT OVERWRITE``: every partition under the slice is cleared, including
-those that receive no new rows, and the new rows are written. Running the same
-replacement twice leaves the same table, so a replayed load is harmless.
+(for example ``fetch_date = L``) is one folder of the table; it is replaced
+with Spark's overwrite mode, so every partition under the slice is cleared,
+including those that receive no new rows, and the new rows are written.
+Running the same replacement twice leaves the same table, so a replayed load
+is harmless.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _literal(value) -> str:
-    if isinstance(value, dt.datetime):
-        return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
-    if isinstance(value, dt.date):
-        return f"DATE '{value.isoformat()}'"
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return str(value)
-
-
-def table_name(path: str) -> str:
-    """Catalog name under which a table folder is registered."""
-    return "marquee_" + hashlib.sha1(path.encode()).hexdigest()[:16]
-
-
-def register_table(spark: SparkSession, path: str, like: DataFrame,
-                   partition_by: list[str]) -> str:
-    """Register the folder ``path`` as a partitioned Parquet table with ``like``'s columns."""
-    name = table_name(path)
-    if not spark.catalog.tableExists(name):
-        data = [f for f in like.schema.fields if f.name not in partition_by]
-        parts = [like.schema[c] for c in partition_by]
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [*data, *parts])
-        cols = ", ".join(f"`{c}`" for c in partition_by)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet "
-                  f"PARTITIONED BY ({cols}) LOCATION {_literal(path)}")
-    return name
+def _folder_value(value) -> str:
+    """Partition folder text of a static value (dates as ISO days)."""
+    if isinstance(value, (dt.date, dt.datetime)):
+        return value.isoformat()
+    text = str(value)
+    if any(ch in text for ch in '/\\=%:"') or not text:
+        raise ValueError(f"unsupported static partition value: {value!r}")
+    return text
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
                        static: dict[str, object] | None = None) -> None:
-    """Replace the slice of ``path`` given by ``static`` partition values with ``df``.
+    """Replace one slice of the partitioned Parquet table at ``path`` with ``df``.
 
-    ``static`` names some of ``partition_by``; the remaining partition columns
-    are taken from the rows. All existing partitions under the slice are
-    removed by the overwrite, so a slice that loses rows loses them in the
-    table too. Without ``static``, exactly the partitions present in ``df``
-    are replaced.
+    ``static`` gives values for a leading part of ``partition_by``; that slice's
+    folder is overwritten as a whole (static overwrite), so every partition
+    below it disappears unless ``df`` has rows for it again. Without ``static``,
+    exactly the partitions present in ``df`` are replaced (dynamic overwrite).
+    Running the same replacement twice leaves the same table.
     """
     static = static or {}
-    spark = df.sparkSession
-    order = [c for c in partition_by if c in static] + [c for c in partition_by if c not in static]
-    name = register_table(spark, path, df, order)
-    data = [c for c in df.columns if c not in partition_by]
-    dynamic = [c for c in order if c not in static]
-    spec = ", ".join([f"`{c}` = {_literal(static[c])}" for c in order if c in static]
-                     + [f"`{c}`" for c in dynamic])
-    partition_clause = f"PARTITION ({spec})" if spec else ""
-    view = f"{name}_incoming"
-    rows = df.select(*data, *dynamic)
+    prefix = partition_by[:len(static)]
+    if set(prefix) != set(static):
+        raise ValueError(f"static partitions {list(static)} must lead {partition_by}")
+    dynamic = partition_by[len(static):]
+    target = "/".join([path.rstrip("/"), *[f"{c}={_folder_value(static[c])}" for c in prefix]])
+    rows = df.drop(*prefix)
     if dynamic:
         # group rows by their target partition so each writes few files; adaptive
         # execution splits a partition that is too large and merges small ones
         rows = rows.hint("rebalance", *dynamic)
-    rows.createOrReplaceTempView(view)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static" if static else "dynamic")
-    try:
-        cols = ", ".join(f"`{c}`" for c in [*data, *dynamic])
-        spark.sql(f"INSERT OVERWRITE TABLE {name} {partition_clause} SELECT {cols} FROM {view}")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        spark.catalog.dropTempView(view)
-    spark.catalog.refreshTable(name)
+    writer = rows.write.mode("overwrite").option(
+        "partitionOverwriteMode", "static" if static else "dynamic")
+    if dynamic:
+        writer = writer.partitionBy(*dynamic)
+    writer.parquet(target)
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
