@@ -97,8 +97,6 @@ shared AS (SELECT *, {shares} FROM grouped WINDOW p AS (PARTITION BY {part}))
 SELECT {pre}film, {KPI_TAIL}, {day_cols} FROM shared WHERE film IS NOT NULL"""
 
 
-LEVEL_NAMES = {"chain": "chain", "center": "film_center", "city": "city", "cinema": "cinema"}
-
 FILM_KPIS_CHAIN = kpi_sql("chain", "governing", GOVERNING, ("op_date", "fetch_date"))
 FILM_KPIS_CENTER = kpi_sql("film_center", "governing", GOVERNING, ("op_date", "fetch_date"))
 FILM_KPIS_CITY = kpi_sql("city", "governing", GOVERNING, ("op_date", "fetch_date"))
@@ -138,10 +136,6 @@ SELECT * FROM presale"""
 CLEAN_TITLES = f"""SELECT DISTINCT film_raw, {CLEAN_TITLE} AS film FROM screenings WHERE film_raw IS NOT NULL"""
 
 
-def _sub(sql: str) -> str:
-    return f"({sql})"
-
-
 # --- coverage -------------------------------------------------------------------
 
 _LATEST_CTES = f"""{CATALOG},
