@@ -23,3 +23,17 @@ def safe_div(a: Column | str, b: Column | str) -> Column:
 def share_percent(part: Column | str, whole: Column | str) -> Column:
     """Rounded percentage of ``part`` in ``whole``."""
     return r2(safe_div(part, whole) * F.lit(100.0))
+
+
+# SQL-text forms of the same formulas, for projections with many derived
+# columns: one parsed expression per column analyses much faster than a deep
+# tree built call by call from Python.
+
+def r2_sql(x: str) -> str:
+    """SQL text of :func:`r2`."""
+    return f"rint(({x}) * 100D) / 100D"
+
+
+def safe_div_sql(a: str, b: str) -> str:
+    """SQL text of :func:`safe_div`."""
+    return f"coalesce(try_divide(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)), 0D)"

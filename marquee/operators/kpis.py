@@ -22,9 +22,10 @@ levels checkpoints them once and reads them four times.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
-from marquee.functions import hour_minute, r2, safe_div, share_percent
+from marquee.functions import hour_minute, r2, safe_div
+from marquee.functions.metrics import r2_sql, safe_div_sql
 from marquee.operators.titles import with_film
 from marquee.schemas import KPI_COLUMNS, MEASURES
 
@@ -67,19 +68,21 @@ def with_kpi_formulas(rows: DataFrame, parent: list[str]) -> DataFrame:
 
     Rows with a null film take part in the parent totals and are dropped after.
     """
-    day_area = Window.partitionBy(*parent)
-    totals = rows.select("*", *[F.sum(m).over(day_area).alias(f"_total_{m}") for m in MEASURES])
+    day_area = ", ".join(f"`{c}`" for c in parent)
+    totals = rows.selectExpr(
+        "*", *[f"sum({m}) OVER (PARTITION BY {day_area}) AS _total_{m}" for m in MEASURES])
     kept = totals.where(F.col("film").isNotNull())
-    shares = {f"{m}_percent": share_percent(F.col(m), F.col(f"_total_{m}")) for m in MEASURES}
-    shared = kept.select(*rows.columns, *[v.alias(k) for k, v in shares.items()])
-    return shared.select(
+    shares = [f"{r2_sql(safe_div_sql(m, '_total_' + m) + ' * 100D')} AS {m}_percent"
+              for m in MEASURES]
+    shared = kept.selectExpr(*[f"`{c}`" for c in rows.columns], *shares)
+    return shared.selectExpr(
         "*",
-        r2(safe_div("bo_percent", "session_percent")).alias("supply_demand_ratio"),
-        r2(safe_div("people_percent", "seats_percent")).alias("arrange_film_effect"),
-        r2(safe_div("bo_percent", "seats_percent")).alias("arrange_film_benefit"),
-        r2(safe_div("people", "seats") * F.lit(100.0)).alias("occupancy"),
-        r2(safe_div("people", "session")).alias("people_per_session"),
-        r2(safe_div("bo", "people")).alias("avg_price"))
+        f"{r2_sql(safe_div_sql('bo_percent', 'session_percent'))} AS supply_demand_ratio",
+        f"{r2_sql(safe_div_sql('people_percent', 'seats_percent'))} AS arrange_film_effect",
+        f"{r2_sql(safe_div_sql('bo_percent', 'seats_percent'))} AS arrange_film_benefit",
+        f"{r2_sql(safe_div_sql('people', 'seats') + ' * 100D')} AS occupancy",
+        f"{r2_sql(safe_div_sql('people', 'session'))} AS people_per_session",
+        f"{r2_sql(safe_div_sql('bo', 'people'))} AS avg_price")
 
 
 def _dimension(cinemas: DataFrame) -> DataFrame:
