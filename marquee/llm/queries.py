@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.decontamination import decontaminate
 from marquee.llm.hamming_search import nearest_codes, sign_codes
 from marquee.llm.language_id import fit_languages, identify_language
 from marquee.llm.quality_sampling import resample_by_quality
@@ -42,3 +43,9 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest binary codes of every fiftieth vector among all vectors."""
     codes = pinned(sign_codes(_table(spark, root, "embeddings")))
     return nearest_codes(codes, codes.where(F.col("vec_id") % 50 == 0))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that stand in ten-word phrases of benchmark items."""
+    found = decontaminate(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.drop("text_key")
