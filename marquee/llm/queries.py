@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.decontamination import decontaminate
+from marquee.llm.domain_mixing import mix_to_targets
 from marquee.llm.hamming_search import nearest_codes, sign_codes
 from marquee.llm.language_id import fit_languages, identify_language
 from marquee.llm.quality_sampling import resample_by_quality
 from marquee.llm.tables import pinned
 
+# Wanted shares of the corpus, in tokens.
+DOMAIN_TARGETS = {"good": 0.90, "poor": 0.08, "toxic": 0.02}
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -49,3 +53,17 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document that stand in ten-word phrases of benchmark items."""
     found = decontaminate(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
     return found.drop("text_key")
+
+
+def labelled_domains(labels: DataFrame) -> DataFrame:
+    """Domain of each labelled document: toxic, poor or good."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor") \
+        .when(F.col("quality") == 1, "good")
+    return labels.select("doc_id", domain.alias("domain"))
+
+
+def domain_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How often each document should be seen for the corpus to hold the wanted shares of good,
+    poor and toxic text."""
+    return mix_to_targets(_table(spark, root, "documents"),
+                          labelled_domains(_table(spark, root, "labels")), DOMAIN_TARGETS)
