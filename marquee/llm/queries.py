@@ -10,6 +10,7 @@ from marquee.llm.domain_mixing import mix_to_targets
 from marquee.llm.hamming_search import nearest_codes, sign_codes
 from marquee.llm.language_id import fit_languages, identify_language
 from marquee.llm.quality_sampling import resample_by_quality
+from marquee.llm.repeated_strings import remove_repeated_strings
 from marquee.llm.tables import pinned
 
 # Wanted shares of the corpus, in tokens.
@@ -67,3 +68,8 @@ def domain_mix(spark: SparkSession, root: str) -> DataFrame:
     poor and toxic text."""
     return mix_to_targets(_table(spark, root, "documents"),
                           labelled_domains(_table(spark, root, "labels")), DOMAIN_TARGETS)
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur elsewhere."""
+    return remove_repeated_strings(_table(spark, root, "documents")).drop("kept")

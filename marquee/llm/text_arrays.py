@@ -16,8 +16,8 @@ SLICE_BYTES = 2 << 20
 SPACE_BYTES = bytes([0x20, *range(0x09, 0x0E)])
 
 _random = np.random.default_rng(20240229)
-_BYTE_CODE = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+BYTE_CODE = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BASE = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -73,7 +73,7 @@ def split_words(column: pa.Array, separators: bytes = SPACE_BYTES) -> Words:
     """Words of each text after lower-casing A-Z: the longest runs without separator bytes."""
     data, at = text_bytes(column)
     data = _LOWER[data]
-    code = _BYTE_CODE.copy()
+    code = BYTE_CODE.copy()
     code[np.frombuffer(separators, np.uint8)] = 0
     value = code[data]
     inside = value != 0
@@ -90,7 +90,7 @@ def split_words(column: pa.Array, separators: bytes = SPACE_BYTES) -> Words:
     closes[:-1] &= ~inside[1:]
     closes[edges[1:] - 1] = inside[edges[1:] - 1]
     end = np.flatnonzero(closes) + 1
-    powers = np.full(int(span.max()), _BASE)
+    powers = np.full(int(span.max()), BASE)
     powers[0] = 1
     powers = np.multiply.accumulate(powers)
     value[:start[0]] = 0
@@ -111,7 +111,7 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     total = np.zeros(len(at), np.uint64)
     short = np.repeat(np.where(count < size, count, size), made)
     for k in range(size):
-        factor = np.uint64(_BYTE_CODE[k])
+        factor = np.uint64(BYTE_CODE[k])
         part = padded[at + k] * factor
         total += part if k == 0 else np.where(k < short, part, np.uint64(0))
     return mix(total + short.astype(np.uint64)), first
