@@ -9,6 +9,7 @@ from marquee.llm.decontamination import decontaminate
 from marquee.llm.domain_mixing import mix_to_targets
 from marquee.llm.hamming_search import nearest_codes, sign_codes
 from marquee.llm.language_id import fit_languages, identify_language
+from marquee.llm.ngram_join import similar_groups
 from marquee.llm.quality_sampling import resample_by_quality
 from marquee.llm.repeated_strings import remove_repeated_strings
 from marquee.llm.tables import pinned
@@ -73,3 +74,8 @@ def domain_mix(spark: SparkSession, root: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur elsewhere."""
     return remove_repeated_strings(_table(spark, root, "documents")).drop("kept")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 0.85 on four-word shingles."""
+    return similar_groups(_table(spark, root, "documents"), shingle=4, percent=85)
