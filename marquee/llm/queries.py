@@ -10,6 +10,7 @@ from marquee.llm.domain_mixing import mix_to_targets
 from marquee.llm.hamming_search import nearest_codes, sign_codes
 from marquee.llm.language_id import fit_languages, identify_language
 from marquee.llm.ngram_join import similar_groups
+from marquee.llm.passages import shared_passages
 from marquee.llm.quality_sampling import resample_by_quality
 from marquee.llm.repeated_strings import remove_repeated_strings
 from marquee.llm.tables import pinned
@@ -79,3 +80,8 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents linked by a similarity of 0.85 on four-word shingles."""
     return similar_groups(_table(spark, root, "documents"), shingle=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of more than 50 words that documents share with others, word for word or nearly."""
+    return shared_passages(_table(spark, root, "documents"))
