@@ -9,6 +9,7 @@ from marquee.llm.decontamination import decontaminate
 from marquee.llm.domain_mixing import mix_to_targets
 from marquee.llm.hamming_search import nearest_codes, sign_codes
 from marquee.llm.language_id import fit_languages, identify_language
+from marquee.llm.language_model import score_texts
 from marquee.llm.ngram_join import similar_groups
 from marquee.llm.passages import shared_passages
 from marquee.llm.quality_sampling import resample_by_quality
@@ -85,3 +86,10 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of more than 50 words that documents share with others, word for word or nearly."""
     return shared_passages(_table(spark, root, "documents"))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document under a model of nine tenths of them."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", (_fold(10) != 0).alias("train"))
+    return score_texts(docs).select("doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known",
+                                    "train_tokens", "base_score", "score")
