@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import pinned
+from marquee.llm.tables import pinned, small
 
 # ASCII other than letters and digits separates words; every other character belongs to one.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-BROADCAST_TERMS = 200_000
 
 
 def terms(text: Column) -> Column:
@@ -31,11 +30,6 @@ def term_count(words: Column) -> Column:
     return (F.size(words) - ends).cast("long")
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """Broadcast a list of terms up to a counted size; a longer one is joined by a shuffle."""
-    return F.broadcast(df) if df.count() <= BROADCAST_TERMS else df
-
-
 def phrases(items: DataFrame, size: int) -> DataFrame:
     """Distinct runs of ``size`` words (phrase) with the items that hold them (item_ids).
 
@@ -59,7 +53,7 @@ def find_phrases(docs: DataFrame, items: DataFrame, size: int = 10,
     """
     wanted = pinned(phrases(items, size).withColumn("phrase_id", F.xxhash64("phrase")))
     places = wanted.select("phrase_id", F.posexplode("phrase").alias("offset", "term"))
-    known = _small(places.select("term").distinct())
+    known = small(places.select("term").distinct())
     counts = docs.select(F.explode_outer(terms(F.col("text"))).alias("term")).join(known, "term") \
         .groupBy("term").count()
     rarest = places.join(counts, "term", "left").groupBy("phrase_id").agg(
@@ -68,7 +62,7 @@ def find_phrases(docs: DataFrame, items: DataFrame, size: int = 10,
     anchored = pinned(wanted.join(rarest, "phrase_id")
                       .select("phrase", "item_ids", "rarest.term", "rarest.offset"))
 
-    marks = _small(anchored.select("term").distinct()).withColumn("indexed", F.lit(True))
+    marks = small(anchored.select("term").distinct()).withColumn("indexed", F.lit(True))
     around = F.slice("words", F.greatest(F.col("at") - size + 2, F.lit(1)),
                      F.least(F.col("at") + 1, F.lit(size)) + size - 1)
     index = pinned(

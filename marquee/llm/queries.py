@@ -75,7 +75,7 @@ def domain_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur elsewhere."""
-    return remove_repeated_strings(_table(spark, root, "documents")).drop("kept")
+    return remove_repeated_strings(_table(spark, root, "documents")).drop("kept_text")
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

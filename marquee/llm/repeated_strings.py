@@ -16,7 +16,7 @@ place, so the anchors around a string decide whether it repeats.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -175,39 +175,43 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     return inner.unionByName(edges)
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch):
-            data, at = text_bytes(part.column("text"))
-            spans, kept = part.column("spans"), []
-            removed, runs = np.zeros(part.num_rows, np.int64), np.zeros(part.num_rows, np.int64)
-            for i in range(part.num_rows):
-                whole = data[at[i]:at[i + 1]]
-                if spans[i].is_valid and len(spans[i].values):
-                    edge = np.zeros(len(whole) + 1, np.int32)
-                    np.add.at(edge, spans[i].values.field("start").to_numpy(), 1)
-                    np.add.at(edge, spans[i].values.field("stop").to_numpy(), -1)
-                    gone = np.cumsum(edge[:-1]) > 0
-                    removed[i] = gone.sum()
-                    runs[i] = gone[0] + (gone[1:] & ~gone[:-1]).sum()
-                    whole = whole[~gone]
-                kept.append(whole.tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(np.diff(at)), pa.array(removed), pa.array(runs),
-                 pa.array([hashlib.sha256(x).hexdigest() for x in kept]), pa.array(kept, pa.binary())],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
-
-
-def remove_repeated_strings(docs: DataFrame) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, carried: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Cut repeated strings of ``LENGTH`` bytes out of ``docs`` (doc_id, text), everywhere.
 
-    Returns per row: doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept_sha256 and
-    kept, the remaining bytes. These need not be valid UTF-8, since strings are cut at any byte.
-    A null text counts as empty. Equal rows repeat each other. Other columns are ignored.
+    Returns per row the ``carried`` columns and n_bytes, n_removed, n_spans (maximal removed runs),
+    kept_sha256 of the remaining bytes, and kept_text. Strings are cut at any byte; kept_text
+    leaves out characters of which only a part remains. A null text counts as empty. Equal rows
+    repeat each other. Other columns are ignored.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")) \
-        .withColumn("text_id", F.xxhash64("doc_id", "text"))
-    spans = repeated_spans(texts.select("text_id", "text")).groupBy("text_id") \
+    carried = list(carried)
+    texts = docs.select(*carried, F.col("doc_id").alias("_id"), F.coalesce("text", F.lit("")).alias("_text")) \
+        .withColumn("text_id", F.xxhash64("_id", "_text"))
+    spans = repeated_spans(texts.select("text_id", F.col("_text").alias("text"))).groupBy("text_id") \
         .agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return texts.join(spans.hint("shuffle_merge"), "text_id", "left").select("doc_id", "text", "spans").mapInArrow(
-        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "_text"):
+                data, at = text_bytes(part.column("_text"))
+                spans, kept = part.column("spans"), []
+                removed, runs = np.zeros(part.num_rows, np.int64), np.zeros(part.num_rows, np.int64)
+                for i in range(part.num_rows):
+                    whole = data[at[i]:at[i + 1]]
+                    if spans[i].is_valid and len(spans[i].values):
+                        edge = np.zeros(len(whole) + 1, np.int32)
+                        np.add.at(edge, spans[i].values.field("start").to_numpy(), 1)
+                        np.add.at(edge, spans[i].values.field("stop").to_numpy(), -1)
+                        gone = np.cumsum(edge[:-1]) > 0
+                        removed[i] = gone.sum()
+                        runs[i] = gone[0] + (gone[1:] & ~gone[:-1]).sum()
+                        whole = whole[~gone]
+                    kept.append(whole.tobytes())
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c) for c in carried), pa.array(np.diff(at)), pa.array(removed), pa.array(runs),
+                     pa.array([hashlib.sha256(x).hexdigest() for x in kept], pa.string()),
+                     pa.array([x.decode("utf-8", "ignore") for x in kept], pa.string())], [*carried, *added])
+
+    added = {"n_bytes": "long", "n_removed": "long", "n_spans": "long", "kept_sha256": "string", "kept_text": "string"}
+    schema = docs.select(*carried, *(F.lit(None).cast(kind).alias(name) for name, kind in added.items())).schema
+    return texts.join(spans.hint("shuffle_merge"), "text_id", "left").select(*carried, "_text", "spans") \
+        .mapInArrow(cut, schema)

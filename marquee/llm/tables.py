@@ -14,6 +14,11 @@ def pinned(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def small(df: DataFrame, rows: int = 200_000) -> DataFrame:
+    """Broadcast a list of short keys in joins up to a counted size; a longer one is shuffled."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def kth_largest(df: DataFrame, key: Column, k: int) -> int | None:
     """The k-th largest value of a non-negative long column; None if there are fewer values.
 
