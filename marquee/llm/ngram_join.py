@@ -16,9 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marquee.llm.components import connected_components
-from marquee.llm.tables import pinned
+from marquee.llm.tables import pinned, small
 from marquee.llm.text_arrays import mix, shingles, slices, split_words
 
 # Sets of up to SHORT shingles are matched by single shingles, larger ones than LONG by parts.
@@ -59,19 +60,42 @@ def _signatures(found: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def _narrow(found: np.ndarray) -> bytes:
+    """The leading 40 bits of sorted hashes; enough to tell apart the shingles of two texts."""
+    return (found >> np.uint64(32)).astype(np.uint32).tobytes() + (found >> np.uint64(24)).astype(np.uint8).tobytes()
+
+
+def _widen(value: bytes) -> np.ndarray:
+    count = len(value) // 5
+    high, low = np.frombuffer(value, np.uint32, count), np.frombuffer(value, np.uint8, count, 4 * count)
+    return (high.astype(np.uint64) << np.uint64(8)) | low
+
+
 def _similar(sets: list[np.ndarray], keys: np.ndarray, percent: int) -> tuple[list[int], list[int]]:
     """Links that connect all similar sets; pairs that are connected already are not compared."""
     size = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), size)
-    _, token, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    every = np.concatenate(sets)
+    kinds, count = np.unique(every, return_counts=True)
+    kinds, count = kinds[count > 1], count[count > 1]
+    if not len(kinds):
+        return [], []
+    token = np.searchsorted(kinds, every)
+    token[token == len(kinds)] = 0
+    shared = np.flatnonzero(kinds[token] == every)
+    owner, token = np.repeat(np.arange(len(sets), dtype=np.int32), size)[shared], token[shared].astype(np.int32)
+    del every, shared
     order = np.lexsort((token, count[token], owner))
-    rank = np.arange(len(token)) - np.repeat(np.cumsum(size) - size, size)
-    short = (rank <= (size - -(-percent * size // 100))[owner]) & (count[token[order]] > 1)
-    by_token = order[short][np.argsort(token[order][short], kind="stable")]
-    lists, edge = owner[by_token], np.searchsorted(token[by_token], np.arange(len(count) + 1))
+    owner, token = owner[order], token[order]
+    held = np.bincount(owner, minlength=len(sets))
+    # Shingles that no other set has are the rarest ones and have no lists to merge.
+    rank = np.arange(len(token)) - np.repeat(np.cumsum(held) - held, held) + (size - held)[owner]
+    short = rank <= (size - -(-percent * size // 100))[owner]
+    owner, token = owner[short], token[short]
+    by_token = np.argsort(token, kind="stable")
+    lists, edge = owner[by_token], np.searchsorted(token[by_token], np.arange(len(kinds) + 1))
     label, a, b = np.arange(len(sets)), [], []
     members = {i: [i] for i in range(len(sets))}
-    wanted_of = np.split(token[order][short], np.searchsorted(owner[order][short], np.arange(1, len(sets))))
+    wanted_of = np.split(token, np.searchsorted(owner, np.arange(1, len(sets))))
     for i in np.argsort(size, kind="stable"):
         tested: set[int] = set()
         for t in wanted_of[i]:
@@ -94,7 +118,7 @@ def _similar(sets: list[np.ndarray], keys: np.ndarray, percent: int) -> tuple[li
     return a, b
 
 
-def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, block: int = 20_000) -> DataFrame:
+def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, block: int = 10_000) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id.
 
     Texts are sets of runs of ``shingle`` lower-cased words, and a shorter text has its whole
@@ -137,25 +161,30 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, block:
                             F.greatest("own", "other").alias("high")).alias("place"))
 
     documents = pinned(described.select("doc_id", "n_shingles", "set_key"))
-    chosen = documents.where(F.col("n_shingles") > 0).groupBy("set_key") \
-        .agg(F.min("doc_id").alias("doc_id")).join(groups.select(F.col("node").alias("set_key")), "set_key")
-    wanted = texts.join(chosen.select("doc_id").distinct(), "doc_id")
+    located = pinned(documents.where(F.col("n_shingles") > 0).groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
+                     .join(placed, "set_key").groupBy("doc_id").agg(F.collect_list(F.struct("set_key", "place")).alias("places")))
+    place = located.schema["places"].dataType.elementType["place"].dataType
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                sets = list(_sets(part, shingle))
+                rows = [(item["place"], item["set_key"], _narrow(found))
+                        for found, places in zip(_sets(part, shingle), part.column("places").to_pylist(), strict=True)
+                        for item in places if item["set_key"] == int(np.uint64(_set_key(found)).astype(np.int64))]
+                at, keys, sets = zip(*rows, strict=True) if rows else ((), (), ())
+                kind = part.schema.field("places").type.value_type.field("place").type
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.array([_set_key(s) for s in sets], np.uint64).view(np.int64)),
-                     pa.array([s.tobytes() for s in sets], pa.binary())], ["set_key", "shingles"])
+                    [pa.array(at, kind), pa.array(keys, pa.int64()), pa.array(sets, pa.binary())],
+                    ["place", "set_key", "shingles"])
 
     def search(table: pa.Table) -> pa.Table:
         keys, at = np.unique(table["set_key"].to_numpy(), return_index=True)
-        sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].take(pa.array(at)).to_pylist()]
+        sets = [_widen(x) for x in table["shingles"].take(pa.array(at)).to_pylist()]
         a, b = _similar(sets, keys, percent)
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    links = wanted.mapInArrow(spread, "set_key long, shingles binary").join(placed, "set_key") \
+    schema = StructType().add("place", place).add("set_key", "long").add("shingles", "binary")
+    links = texts.join(small(located), "doc_id").select("text", "places").mapInArrow(spread, schema) \
         .groupBy("place").applyInArrow(search, "a long, b long")
     linked = connected_components(links).withColumnRenamed("node", "set_key")
     classes = documents.join(linked, "set_key", "left") \
