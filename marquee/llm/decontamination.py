@@ -56,7 +56,8 @@ def find_phrases(docs: DataFrame, items: DataFrame, size: int = 10,
     known = small(places.select("term").distinct())
     counts = docs.select(F.explode_outer(terms(F.col("text"))).alias("term")).join(known, "term") \
         .groupBy("term").count()
-    rarest = places.join(counts, "term", "left").groupBy("phrase_id").agg(
+    # A phrase with a term that no text has can't occur as it stands, but nearly.
+    rarest = places.join(counts, "term", "left" if near_terms is None else "inner").groupBy("phrase_id").agg(
         F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "term")).alias("rarest")) \
         .where(F.col("rarest.count") > 0)
     anchored = pinned(wanted.join(rarest, "phrase_id")
