@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marquee.constants import ACTIVE_STATUSES, KPI_HORIZON_DAYS
@@ -49,7 +50,9 @@ class Store:
         try:
             self.read(table).schema
             return True
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
 
 
@@ -136,7 +139,7 @@ def intraday_kpi_refresh(screenings: DataFrame, cinemas: DataFrame, aliases: Dat
 
 def presale_refresh(screenings: DataFrame, cinemas: DataFrame, aliases: DataFrame,
                     store: Store, as_of: dt.date | None = None,
-                    snapshot: DataFrame | None = None) -> DataFrame:
+                    snapshot: DataFrame | None = None, log: bool = True) -> DataFrame:
     """Store presale KPIs of L's newest snapshot for show days L..L+2 at all four levels.
 
     Only the slice ``fetch_date = L`` is replaced; earlier fetch dates stay, so
@@ -148,7 +151,8 @@ def presale_refresh(screenings: DataFrame, cinemas: DataFrame, aliases: DataFram
     rows = rows.withColumnRenamed("op_date", "presale_date")
     _write_kpi_levels(rows, cinemas, aliases, store, {"fetch_date": as_of}, kpis.PRESALE_DAYS,
                       PRESALE_TABLES, PRESALE_PARTITIONS)
-    _log_load(snapshot, store, as_of)
+    if log:
+        _log_load(snapshot, store, as_of)
     cinema_cols = ["source_cinema", "cinema", "city", "film_center", *KPI_COLUMNS,
                    "presale_date", "fetch_date"]
     return store.read(PRESALE_TABLES["cinema"]).where(
@@ -157,7 +161,7 @@ def presale_refresh(screenings: DataFrame, cinemas: DataFrame, aliases: DataFram
 
 def watchlist_refresh(screenings: DataFrame, cinemas: DataFrame, aliases: DataFrame,
                       watchlist: DataFrame, store: Store, as_of: dt.date | None = None,
-                      snapshot: DataFrame | None = None) -> DataFrame:
+                      snapshot: DataFrame | None = None, log: bool = True) -> DataFrame:
     """Count in-band watch-list sessions and list out-of-band ones from L's newest snapshot.
 
     Both tables replace the slice ``fetch_date = L``; exceptions are
@@ -174,7 +178,8 @@ def watchlist_refresh(screenings: DataFrame, cinemas: DataFrame, aliases: DataFr
                                                  keep_business_day=True)
     replace_partitions(exceptions, store.path("red_film_abnormal"),
                        ["fetch_date", "business_day"], static)
-    _log_load(snapshot, store, as_of)
+    if log:
+        _log_load(snapshot, store, as_of)
     return store.read("red_film_data").where(F.col("fetch_date") == F.lit(as_of)).select(
         *counts.columns)
 
@@ -237,13 +242,24 @@ def close_day(screenings: DataFrame, cinemas: DataFrame, aliases: DataFrame,
     _write_kpi_levels(rows, cinemas, aliases, store, static)
     replace_partitions(kpis.session_detail(rows, cinemas, aliases), store.path("session_detail"),
                        OPERATING_PARTITIONS, static)
-    presale_refresh(screenings, cinemas, aliases, store, day, snapshot)
-    watchlist_refresh(screenings, cinemas, aliases, watchlist, store, day, snapshot)
+    presale_refresh(screenings, cinemas, aliases, store, day, snapshot, log=False)
+    watchlist_refresh(screenings, cinemas, aliases, watchlist, store, day, snapshot, log=False)
+    for table in [*KPI_TABLES.values(), "session_detail"]:
+        _drop_forecasts_of(store, table, day)
     _log_load(snapshot, store, day)
     return read_all_levels(store).where(
         (F.col("fetch_date") == F.lit(day)) & (F.col("op_date") == F.lit(day)))
 
 
+def _drop_forecasts_of(store: Store, table: str, day: dt.date) -> None:
+    """Clear the rows that earlier fetch dates stored for ``day``, now that it is closed."""
+    rows = store.read(table)
+    earlier = rows.where((F.col("op_date") == F.lit(day)) & (F.col("fetch_date") != F.lit(day)))
+    for row in earlier.select("fetch_date").distinct().collect():
+        replace_partitions(rows.limit(0), store.path(table), OPERATING_PARTITIONS,
+                           {"fetch_date": row["fetch_date"], "op_date": day})
+
+
 def report_replication(primary: Store, replica: Store, as_of: dt.date) -> DataFrame:
     """Copy the current cinema KPI slice and presale slice of ``as_of`` to a second store.
 

@@ -4,6 +4,7 @@ Report tables are Parquet folders partitioned by their date columns. A slice
 (for example ``fetch_date = L``) is one folder of the table; it is replaced
 with Spark's overwrite mode, so every partition under the slice is cleared,
 including those that receive no new rows, and the new rows are written.
+A table's columns are kept beside it, so it can be read while it has no rows.
 Running the same replacement twice leaves the same table, so a replayed load
 is harmless.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 def _folder_value(value) -> str:
@@ -25,6 +26,14 @@ def _folder_value(value) -> str:
     return text
 
 
+def _keep_schema(df: DataFrame, path: str, static: dict[str, object] | None = None) -> None:
+    """Store the table's columns, with those that only its folder names hold."""
+    for name, value in (static or {}).items():
+        if name not in df.columns:
+            df = df.withColumn(name, F.lit(value))
+    df.limit(0).coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}.columns")
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
                        static: dict[str, object] | None = None) -> None:
     """Replace one slice of the partitioned Parquet table at ``path`` with ``df``.
@@ -51,6 +60,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
     if dynamic:
         writer = writer.partitionBy(*dynamic)
     writer.parquet(target)
+    _keep_schema(df, path, static)
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -59,6 +69,7 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    _keep_schema(df, path)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -67,11 +78,13 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    _keep_schema(df, path)
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """A stored report table (partition columns are restored from folder names)."""
-    return spark.read.option("basePath", path).parquet(path)
+    columns = spark.read.parquet(f"{path.rstrip('/')}.columns").schema
+    return spark.read.schema(columns).option("basePath", path).parquet(path)
 
 
 def export_report(df: DataFrame, path: str, labels: dict[str, str] | None = None,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marquee.operators import reports
 from marquee.plans import jobs
 from marquee.sources import sinks
+from marquee.sources.tables import read_table
 from tests import fixtures as fx
 
 
@@ -104,3 +105,23 @@ def test_report_pages_concatenate(spark):
     films = [r.film for p in pages for r in p]
     assert films == [f"f{i:02d}" for i in range(65)]
     assert reports.report_count(report).first().n == 65
+
+
+def test_closing_a_day_leaves_one_version_of_it(spark, tmp_path, sf0001):
+    store = jobs.Store(spark, str(tmp_path / "store"))
+    screenings, cinemas, aliases, watchlist = (
+        read_table(spark, sf0001, n) for n in ("screenings", "cinemas", "title_aliases", "watchlist"))
+    last = dt.date(2025, 3, 30)
+    jobs.intraday_kpi_refresh(screenings, cinemas, aliases, store, last - dt.timedelta(days=2))
+    jobs.close_day(screenings, cinemas, aliases, watchlist, store, last)
+    day = store.read("film_total").where(F.col("op_date") == F.lit(last - dt.timedelta(days=1)))
+    assert day.count() == day.select("film").distinct().count() > 0
+
+
+def test_a_load_without_sessions_leaves_readable_tables(spark, tmp_path, sf0001):
+    store = jobs.Store(spark, str(tmp_path / "store"))
+    screenings = read_table(spark, sf0001, "screenings").withColumn("session_status", F.lit("已取消"))
+    cinemas, aliases = read_table(spark, sf0001, "cinemas"), read_table(spark, sf0001, "title_aliases")
+    assert not store.exists("film_total")
+    assert jobs.intraday_kpi_refresh(screenings, cinemas, aliases, store).count() == 0
+    assert store.exists("film_total")

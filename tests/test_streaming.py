@@ -29,7 +29,7 @@ def test_stream_keeps_newest_snapshot_across_restarts(spark):
     waves = [[("a", newer)], [("b", older), ("c", newer)], [("d", nxt), ("e", older)]]
     for wave in waves:
         for name, df in wave:
-            df.coalesce(1).write.parquet(f"{landing}/{name}")
+            df.repartition(4).write.parquet(f"{landing}/{name}")
         start_snapshot_refresh(spark, landing, store, checkpoint, cin, ali,
                                files_per_batch=1).awaitTermination()
     everything = newer.unionByName(older).unionByName(nxt)
