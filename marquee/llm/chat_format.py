@@ -31,38 +31,41 @@ def best_branches(messages: DataFrame) -> DataFrame:
     """Messages on the best branch of each tree, with their depth from 0 at the root.
 
     Columns conv_id, msg_id, parent_id and score; msg_id is unique within a tree, and a message
-    whose parent is null is a root. Each round joins all open branches to their replies. Null
+    whose parent is null is a root. Each round joins messages to the ones their branch has reached
+    above them, so the stretch behind a message doubles and a deep tree needs few rounds. Null
     scores count as 0. Ties go to the longer branch, then to the smaller leaf. Messages whose
     ancestors don't reach a root are on no branch.
     """
-    nodes = pinned(messages.select("conv_id", "msg_id", "parent_id",
-                                   F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score")))
-    parents = nodes.select("conv_id", F.col("parent_id").alias("msg_id")).distinct() \
-        .withColumn("answered", F.lit(True))
-    marked = pinned(nodes.join(parents, ["conv_id", "msg_id"], "left"))
-    path = F.array(F.col("msg_id"))
-    grown = marked.where(F.col("parent_id").isNull()) \
-        .select("conv_id", "msg_id", "answered", F.col("score").alias("total"), path.alias("path"))
-    done = []
+    score = F.coalesce(F.col("score").cast("double"), F.lit(0.0))
+    nodes = pinned(messages.select("conv_id", "msg_id", F.col("parent_id").alias("above"),
+                                   score.alias("total"), F.lit(1).alias("turns")))
+    rooted, climbing = nodes.where(F.col("above").isNull()), nodes.where(F.col("above").isNotNull())
+    jumps = []
     while True:
-        grown = pinned(grown)
-        done.append(grown.where(F.col("answered").isNull()).drop("answered"))
-        open_ends = grown.where(F.col("answered"))
-        if open_ends.isEmpty():
+        jumps.append(climbing.select("conv_id", "msg_id", "above"))
+        upper = rooted.unionByName(climbing).select(
+            "conv_id", F.col("msg_id").alias("above"), F.col("above").alias("next"),
+            F.col("total").alias("more"), F.col("turns").alias("more_turns"))
+        higher = pinned(climbing.join(upper, ["conv_id", "above"]).select(
+            "conv_id", "msg_id", F.col("next").alias("above"), (F.col("total") + F.col("more")).alias("total"),
+            (F.col("turns") + F.col("more_turns")).alias("turns")))
+        arrived = higher.where(F.col("above").isNull())
+        # A round in which no message reaches its root leaves only loops.
+        if arrived.isEmpty():
             break
-        replies = marked.where(F.col("parent_id").isNotNull()).select(
-            "conv_id", F.col("parent_id").alias("last"), F.col("msg_id").alias("next"),
-            F.col("answered").alias("next_answered"), "score")
-        grown = open_ends.withColumnRenamed("msg_id", "last").join(replies, ["conv_id", "last"]).select(
-            "conv_id", F.col("next").alias("msg_id"), F.col("next_answered").alias("answered"),
-            (F.col("total") + F.col("score")).alias("total"),
-            F.concat("path", F.array("next")).alias("path"))
-    branches = done[0]
-    for more in done[1:]:
-        branches = branches.unionByName(more)
-    rank = F.struct("total", F.size("path").alias("turns"), (-F.col("msg_id")).alias("leaf"))
-    best = branches.groupBy("conv_id").agg(F.max_by("path", rank).alias("path"))
-    return best.select("conv_id", F.posexplode("path").alias("depth", "msg_id"))
+        rooted, climbing = rooted.unionByName(arrived), higher.where(F.col("above").isNotNull())
+    answered = nodes.where(F.col("above").isNotNull()).select("conv_id", F.col("above").alias("msg_id"))
+    rank = F.struct("total", "turns", (-F.col("msg_id")).alias("leaf"))
+    branch = rooted.join(answered, ["conv_id", "msg_id"], "left_anti").groupBy("conv_id") \
+        .agg(F.max_by(F.struct("msg_id", (F.col("turns") - 1).alias("depth")), rank).alias("at")) \
+        .select("conv_id", "at.*")
+    # Walking back by half the distance each time meets every message between leaf and root once.
+    for power in reversed(range(len(jumps))):
+        both = F.array(F.struct("msg_id", "depth"),
+                       F.struct(F.col("above").alias("msg_id"), (F.col("depth") - 2**power).alias("depth")))
+        branch = branch.join(jumps[power], ["conv_id", "msg_id"], "left") \
+            .select("conv_id", F.inline(F.filter(both, lambda at: at.msg_id.isNotNull())))
+    return branch.select("conv_id", "depth", "msg_id")
 
 
 def format_conversations(messages: DataFrame, learnt_role: str = "assistant") -> DataFrame:

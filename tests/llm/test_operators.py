@@ -11,6 +11,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from marquee.llm import hamming_search, queries
@@ -182,6 +183,16 @@ def test_best_branch_of_a_reply_tree(spark):
     assert [row.formatted[s.start:s.start + s.length] for s in row.loss_spans] == ["b"]
 
 
+def test_branches_of_deep_trees_and_loops(spark):
+    chain = [(1, i, i - 1 if i else None, 1.0) for i in range(37)]
+    side = [(1, 100, 20, 16.0), (1, 101, 20, 15.0), (2, 1, None, None), (3, 1, 2, 1.0), (3, 2, 1, 1.0)]
+    tree = spark.createDataFrame(chain + side, "conv_id long, msg_id long, parent_id long, score double")
+    found = [tuple(r) for r in best_branches(tree).orderBy("conv_id", "depth").collect()]
+    assert found == [*((1, i, i) for i in range(37)), (2, 0, 1)]
+    better = tree.withColumn("score", F.expr("if(msg_id = 101, 17, score)"))
+    assert [r.msg_id for r in best_branches(better).where("conv_id = 1").orderBy("depth").collect()] == [*range(21), 101]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], TEXT)
     items = spark.createDataFrame([], "item_id long, text string")
