@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from marquee.constants import PRESALE_LEAD_DAYS, PRESALE_SNAPSHOT_DAYS
 from marquee.operators import kpis
-from marquee.operators.sessions import (latest_catalog_row, open_only, snapshot_catalog,
-                                        with_business_date)
+from marquee.operators.sessions import (fetched_for, latest_catalog_row, on_business_days,
+                                        open_only, snapshot_catalog, with_business_date)
 from marquee.schemas import SCREENING_COLUMNS
 
 
@@ -30,13 +30,20 @@ def presale_calendar(screenings: DataFrame, days: int = PRESALE_SNAPSHOT_DAYS,
 
 
 def presale_sessions(screenings: DataFrame, lead: int = PRESALE_LEAD_DAYS,
-                     calendar: DataFrame | None = None) -> DataFrame:
+                     calendar: DataFrame | None = None,
+                     days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Open sessions of each fetch date's newest snapshot showing on that day or the next ``lead``.
 
     With a ``calendar`` of (fetch_date, presale_date) pairs, only listed pairs
-    are kept (a broadcast semi join: the calendar has a few rows per day).
+    are kept (a broadcast semi join: the calendar has a few rows per day). With
+    ``days`` (first and last show day, inclusive) only the fetch dates that see
+    those days are read.
     """
+    if days is not None:
+        screenings = fetched_for(screenings, days, lead)
     catalog = snapshot_catalog(screenings).select("fetch_date", "snapshot_ts")
+    if days is not None:
+        screenings = on_business_days(screenings, *days)
     rows = with_business_date(screenings, name="presale_date").join(
         F.broadcast(catalog), ["fetch_date", "snapshot_ts"], "left_semi")
     window = F.col("presale_date").between(F.col("fetch_date"),
@@ -49,9 +56,9 @@ def presale_sessions(screenings: DataFrame, lead: int = PRESALE_LEAD_DAYS,
 
 
 def presale_kpis(screenings: DataFrame, cinemas: DataFrame, aliases: DataFrame,
-                 level: str) -> DataFrame:
+                 level: str, days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Advance-sales KPIs per (fetch_date, presale_date, area, film) at ``level``."""
-    return kpis.film_kpis(presale_sessions(screenings), cinemas, aliases, level, kpis.PRESALE_DAYS)
+    return kpis.film_kpis(presale_sessions(screenings, days=days), cinemas, aliases, level, kpis.PRESALE_DAYS)
 
 
 def presale_kpis_all_levels(screenings: DataFrame, cinemas: DataFrame,

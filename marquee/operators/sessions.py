@@ -114,19 +114,36 @@ def on_business_days(df: DataFrame, first_day, last_day) -> DataFrame:
     The half-open range [first_day 06:00, last_day + 1 06:00) compares the raw
     column with literals, so it reaches the Parquet scan as a pushed filter.
     """
-    start = dt.datetime.combine(first_day, dt.time(BUSINESS_DAY_CUTOFF_HOURS))
-    end = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time(BUSINESS_DAY_CUTOFF_HOURS))
-    return df.where((F.col("show_ts") >= F.lit(start)) & (F.col("show_ts") < F.lit(end)))
+    def opening(day: dt.date):
+        start = dt.datetime.combine(day, dt.time(BUSINESS_DAY_CUTOFF_HOURS))
+        return F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
+
+    return df.where((F.col("show_ts") >= opening(first_day))
+                    & (F.col("show_ts") < opening(last_day + dt.timedelta(days=1))))
+
+
+def fetched_for(screenings: DataFrame, days: tuple[dt.date, dt.date], lead: int) -> DataFrame:
+    """Rows of the fetch dates that can see business days ``days`` (first and last, inclusive)
+    when a fetch date sees ``lead`` days ahead. Both bounds reach the scan."""
+    return screenings.where(F.col("fetch_date").between(
+        F.lit(days[0] - dt.timedelta(days=lead)), F.lit(days[1])))
 
 
 def governing_sessions(screenings: DataFrame, statuses: tuple[str, ...] = ACTIVE_STATUSES,
-                       horizon_days: int = KPI_HORIZON_DAYS) -> DataFrame:
+                       horizon_days: int = KPI_HORIZON_DAYS,
+                       days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Sessions of each business day from the snapshot that governs that day.
 
     Returns the 13 screening columns plus ``op_date``; ``fetch_date`` is the
-    governing fetch date F of the row's business day.
+    governing fetch date F of the row's business day. With ``days`` (first and
+    last, inclusive) only those business days are returned, and only the fetch
+    dates that can govern them are read.
     """
+    if days is not None:
+        screenings = fetched_for(screenings, days, horizon_days)
     catalog = snapshot_catalog(screenings)
+    if days is not None:
+        screenings = on_business_days(screenings, *days)
     rows = (with_business_date(screenings)
             # one row per fetch date: bounded by the number of snapshot days
             .join(F.broadcast(catalog), ["fetch_date", "snapshot_ts"], "inner"))

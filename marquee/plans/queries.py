@@ -23,14 +23,18 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def _governing(spark: SparkSession, root: str) -> DataFrame:
-    return sessions.governing_sessions(_t(spark, root, "screenings"))
+# First and last business day of a lookup, inclusive; None for the whole history.
+Days = tuple[dt.date, dt.date] | None
+
+
+def _governing(spark: SparkSession, root: str, days: Days = None) -> DataFrame:
+    return sessions.governing_sessions(_t(spark, root, "screenings"), days=days)
 
 
 # --- KPI family -------------------------------------------------------------
 
-def film_kpis_level(spark: SparkSession, root: str, level: str) -> DataFrame:
-    return kpis.film_kpis(_governing(spark, root), _t(spark, root, "cinemas"),
+def film_kpis_level(spark: SparkSession, root: str, level: str, days: Days = None) -> DataFrame:
+    return kpis.film_kpis(_governing(spark, root, days), _t(spark, root, "cinemas"),
                           _t(spark, root, "title_aliases"), level)
 
 
@@ -44,9 +48,9 @@ def film_kpis_center(spark: SparkSession, root: str) -> DataFrame:
     return film_kpis_level(spark, root, "center")
 
 
-def film_kpis_city(spark: SparkSession, root: str) -> DataFrame:
+def film_kpis_city(spark: SparkSession, root: str, days: Days = None) -> DataFrame:
     """Per business day, city and film, KPIs as shares of the city."""
-    return film_kpis_level(spark, root, "city")
+    return film_kpis_level(spark, root, "city", days)
 
 
 def film_kpis_cinema(spark: SparkSession, root: str) -> DataFrame:
@@ -75,9 +79,9 @@ def efficiency_indexes(spark: SparkSession, root: str) -> DataFrame:
     return kpis.efficiency_indexes(film_kpis_chain(spark, root))
 
 
-def session_detail(spark: SparkSession, root: str) -> DataFrame:
+def session_detail(spark: SparkSession, root: str, days: Days = None) -> DataFrame:
     """One row per governing active session with area, average price and occupancy."""
-    return kpis.session_detail(_governing(spark, root), _t(spark, root, "cinemas"),
+    return kpis.session_detail(_governing(spark, root, days), _t(spark, root, "cinemas"),
                                _t(spark, root, "title_aliases"))
 
 
@@ -162,8 +166,8 @@ def top_film_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 # --- compliance ------------------------------------------------------------------
 
-def _watch_args(spark: SparkSession, root: str):
-    return (_governing(spark, root), _t(spark, root, "watchlist"),
+def _watch_args(spark: SparkSession, root: str, days: Days = None):
+    return (_governing(spark, root, days), _t(spark, root, "watchlist"),
             _t(spark, root, "title_aliases"))
 
 
@@ -177,9 +181,9 @@ def time_band_flags(spark: SparkSession, root: str) -> DataFrame:
     return compliance.time_band_flags(_t(spark, root, "screenings"))
 
 
-def watchlist_counts(spark: SparkSession, root: str) -> DataFrame:
+def watchlist_counts(spark: SparkSession, root: str, days: Days = None) -> DataFrame:
     """In-band watch-list session counts per calendar day and cinema."""
-    return compliance.watchlist_counts(*_watch_args(spark, root), _t(spark, root, "cinemas"))
+    return compliance.watchlist_counts(*_watch_args(spark, root, days), _t(spark, root, "cinemas"))
 
 
 def watchlist_exceptions(spark: SparkSession, root: str) -> DataFrame:
@@ -190,7 +194,9 @@ def watchlist_exceptions(spark: SparkSession, root: str) -> DataFrame:
 def watchlist_range(spark: SparkSession, root: str, start: dt.date = dt.date(2025, 3, 17),
                     end: dt.date = dt.date(2025, 3, 23), city: str = "雾港市") -> DataFrame:
     """Watch-list counts summed per cinema over a date range for one city."""
-    return compliance.watchlist_range(watchlist_counts(spark, root), start, end, city)
+    # Sessions after midnight belong to the business day before their calendar day.
+    counts = watchlist_counts(spark, root, (start - dt.timedelta(days=1), end))
+    return compliance.watchlist_range(counts, start, end, city)
 
 
 def expected_format(spark: SparkSession, root: str) -> DataFrame:
@@ -226,9 +232,10 @@ def presale_sessions(spark: SparkSession, root: str) -> DataFrame:
     return presale.presale_sessions(_t(spark, root, "screenings"))
 
 
-def presale_kpis_level(spark: SparkSession, root: str, level: str) -> DataFrame:
+def presale_kpis_level(spark: SparkSession, root: str, level: str,
+                       days: Days = None) -> DataFrame:
     return presale.presale_kpis(_t(spark, root, "screenings"), _t(spark, root, "cinemas"),
-                                _t(spark, root, "title_aliases"), level)
+                                _t(spark, root, "title_aliases"), level, days)
 
 
 def presale_kpis_chain(spark: SparkSession, root: str) -> DataFrame:
@@ -241,9 +248,9 @@ def presale_kpis_center(spark: SparkSession, root: str) -> DataFrame:
     return presale_kpis_level(spark, root, "center")
 
 
-def presale_kpis_city(spark: SparkSession, root: str) -> DataFrame:
+def presale_kpis_city(spark: SparkSession, root: str, days: Days = None) -> DataFrame:
     """Advance-sales KPIs per snapshot day, show day, city and film."""
-    return presale_kpis_level(spark, root, "city")
+    return presale_kpis_level(spark, root, "city", days)
 
 
 def presale_kpis_cinema(spark: SparkSession, root: str) -> DataFrame:
@@ -254,7 +261,8 @@ def presale_kpis_cinema(spark: SparkSession, root: str) -> DataFrame:
 def presale_trend(spark: SparkSession, root: str, metric: str = "bo_percent",
                   presale_date: dt.date = dt.date(2025, 3, 30), city: str = "雾港市") -> DataFrame:
     """Dense film by snapshot-day series of one presale metric, gaps as zero."""
-    return presale.presale_trend(presale_kpis_city(spark, root), metric, presale_date, city)
+    shown = presale_kpis_city(spark, root, (presale_date, presale_date))
+    return presale.presale_trend(shown, metric, presale_date, city)
 
 
 def presale_trend_wide(spark: SparkSession, root: str, metric: str = "bo_percent",
@@ -340,13 +348,13 @@ def scoped_rows(spark: SparkSession, root: str, username: str = "viewer_city") -
 def daily_report(spark: SparkSession, root: str, op_date: dt.date = REPORT_DAY,
                  city: str = REPORT_CITY, film: str | None = None) -> DataFrame:
     """One day of the city KPI report for one city, busiest films first."""
-    return reports.daily_report(film_kpis_city(spark, root), op_date, city, film)
+    return reports.daily_report(film_kpis_city(spark, root, (op_date, op_date)), op_date, city, film)
 
 
 def range_report(spark: SparkSession, root: str, start: dt.date = dt.date(2025, 3, 24),
                  end: dt.date = dt.date(2025, 3, 30), city: str = REPORT_CITY) -> DataFrame:
     """City KPI rows over an inclusive date range for one city."""
-    return reports.range_report(film_kpis_city(spark, root), start, end, city)
+    return reports.range_report(film_kpis_city(spark, root, (start, end)), start, end, city)
 
 
 def report_count(spark: SparkSession, root: str) -> DataFrame:
@@ -366,7 +374,7 @@ def report_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def sort_report(spark: SparkSession, root: str, op_date: dt.date = REPORT_DAY) -> DataFrame:
     """One day of session detail in display order, numbered."""
-    return reports.sort_report(session_detail(spark, root), op_date)
+    return reports.sort_report(session_detail(spark, root, (op_date, op_date)), op_date)
 
 
 def order_by_area(spark: SparkSession, root: str) -> DataFrame:
@@ -382,7 +390,7 @@ def listed_areas(spark: SparkSession, root: str) -> DataFrame:
 def top_films(spark: SparkSession, root: str, op_date: dt.date = REPORT_DAY,
               city: str = REPORT_CITY, k: int = 10) -> DataFrame:
     """The ten titles with most sessions for a day and city."""
-    return reports.top_films(film_kpis_city(spark, root), op_date, city, k)
+    return reports.top_films(film_kpis_city(spark, root, (op_date, op_date)), op_date, city, k)
 
 
 def child_areas(spark: SparkSession, root: str, center: str = "东南排片中心",
@@ -394,7 +402,7 @@ def child_areas(spark: SparkSession, root: str, center: str = "东南排片中
 def search_titles(spark: SparkSession, root: str, op_date: dt.date = REPORT_DAY,
                   city: str = REPORT_CITY, keyword: str = "night") -> DataFrame:
     """Titles of a day's city report containing a keyword."""
-    return reports.search_titles(film_kpis_city(spark, root), op_date, city, keyword)
+    return reports.search_titles(film_kpis_city(spark, root, (op_date, op_date)), op_date, city, keyword)
 
 
 def forecast_report(spark: SparkSession, root: str,
@@ -512,7 +520,7 @@ def append_table(spark: SparkSession, root: str,
                  days: tuple[dt.date, ...] = (dt.date(2025, 3, 30), dt.date(2025, 3, 31))) -> DataFrame:
     """Append two days of city KPIs to an empty table, one slice after the other."""
     cols = ["city", "film", "session", "bo", "op_date", "fetch_date"]
-    city = film_kpis_city(spark, root).select(*cols)
+    city = film_kpis_city(spark, root, (min(days), max(days))).select(*cols)
     target = _store(spark, "append").path("film_city")
     for day in days:
         sinks.append_table(city.where(F.col("op_date") == F.lit(day)), target, ["op_date"])

@@ -35,6 +35,17 @@ def test_latest_snapshot_day_reaches_the_scan(spark, root, capsys):
     assert "PushedFilters: [IsNotNull(fetch_date), EqualTo(fetch_date," in plan
 
 
+@pytest.mark.parametrize("name", ["daily_report", "range_report", "report_count", "report_page",
+                                  "report_totals", "top_films", "search_titles",
+                                  "watchlist_range", "presale_trend", "presale_trend_wide"])
+def test_lookups_read_only_the_fetch_dates_they_need(spark, root, name, capsys):
+    plan = _plan(getattr(Q, name)(spark, root), capsys)
+    scans = [line for line in plan.splitlines() if "PushedFilters" in line and "fetch_date" in line]
+    assert len(scans) >= 2
+    for line in scans:
+        assert "GreaterThanOrEqual(fetch_date," in line and "LessThanOrEqual(fetch_date," in line
+
+
 def test_catalog_is_broadcast(spark, root, capsys):
     plan = _plan(Q.film_kpis_chain(spark, root), capsys)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
