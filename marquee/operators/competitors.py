@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from marquee.constants import RELATION_COMPETITOR, RELATION_OWN
 from marquee.schemas import PRICE_PAGE, PRICE_ROW
@@ -104,11 +104,12 @@ def _parse_showtime(feed: DataFrame) -> DataFrame:
 def competitor_prices(pairs: DataFrame, feed: DataFrame, fetch_date: dt.date) -> DataFrame:
     """Pairs joined to the feed on the competitor's code; pairs with no rows keep one null row.
 
-    ``fetch_date`` is the pull date stamped on every row. Exact duplicate rows
-    (a page received twice) appear once.
+    ``fetch_date`` is the pull date stamped on every row. ``pairs`` are distinct,
+    so copies in the feed (a page received twice) are removed before the join
+    multiplies its rows.
     """
     listed = _parse_showtime(feed).select(
-        F.col("cinema_code").alias("compete_cinema_code"), *FEED_COLUMNS)
+        F.col("cinema_code").alias("compete_cinema_code"), *FEED_COLUMNS).dropDuplicates()
     matched = pairs.join(listed, "compete_cinema_code", "inner")
     codes = listed.select("compete_cinema_code").distinct()
     unmatched = pairs.join(codes, "compete_cinema_code", "left_anti").withColumns({
@@ -118,7 +119,7 @@ def competitor_prices(pairs: DataFrame, feed: DataFrame, fetch_date: dt.date) ->
             ("seats", "bigint"), ("version", "string")]})
     rows = matched.unionByName(unmatched)
     return rows.select(*PAIR_COLUMNS, *FEED_COLUMNS,
-                       F.lit(fetch_date).cast("date").alias("fetch_date")).dropDuplicates()
+                       F.lit(fetch_date).cast("date").alias("fetch_date"))
 
 
 def price_search(prices: DataFrame, cinema_code: str, show_date: dt.date,
@@ -146,10 +147,34 @@ def priced_titles(prices: DataFrame, cinema_code: str, show_date: dt.date) -> Da
             .select("movie_name").distinct())
 
 
+def _title(name: str = "movie_name") -> Column:
+    """A listed title without white space around it."""
+    return F.regexp_replace(name, r"(?U)^\s+|\s+$", "")
+
+
+def price_trend(pairs: DataFrame, pages: DataFrame) -> DataFrame:
+    """Least and greatest price per pair, title and show date at every pull, and the change.
+
+    Prices are aggregated and compared with the pull before per listed cinema, before the
+    comparison pairs multiply them. A later pull never changes the rows of earlier ones.
+    """
+    listed = _parse_showtime(flatten_pages(pages)).select(
+        F.col("cinema_code").alias("compete_cinema_code"), _title().alias("title"), "show_date",
+        "fetch_date", "price").where("price is not null and title is not null and show_date is not null")
+    pulls = listed.groupBy("compete_cinema_code", "title", "show_date", "fetch_date").agg(
+        F.min("price").alias("min_price"), F.max("price").alias("max_price"))
+    earlier = Window.partitionBy("compete_cinema_code", "title", "show_date").orderBy("fetch_date")
+    moved = pulls.withColumn("previous_min_price", F.lag("min_price").over(earlier))
+    keys = ["cinema_code", "compete_relation", "compete_cinema_code"]
+    return moved.join(pairs.select(*keys).distinct(), "compete_cinema_code").select(
+        *keys, "title", "show_date", "fetch_date", "min_price", "max_price", "previous_min_price",
+        (F.col("min_price") - F.col("previous_min_price")).cast("decimal(11,2)").alias("price_change"))
+
+
 def competitor_price_gap(prices: DataFrame) -> DataFrame:
     """Lowest own price against lowest competitor price per cinema, show date and title."""
     rows = prices.where(F.col("price").isNotNull() & F.col("movie_name").isNotNull()).withColumn(
-        "title", F.regexp_replace("movie_name", r"(?U)^\s+|\s+$", ""))
+        "title", _title())
     own = F.col("compete_relation") == F.lit(RELATION_OWN)
     rival = F.col("compete_relation") == F.lit(RELATION_COMPETITOR)
     mins = rows.groupBy("cinema_code", "show_date", "title").agg(

@@ -134,6 +134,17 @@ def film_kpis_all_levels(sessions: DataFrame, cinemas: DataFrame, aliases: DataF
     return out
 
 
+def week_kpis(sessions: DataFrame, cinemas: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The four levels summed over ISO weeks; ``week_start`` is the Monday.
+
+    Shares and ratios are recomputed from the week's sums, never averaged from days.
+    """
+    monday = F.date_sub("op_date", F.weekday("op_date"))
+    weekly = film_kpis_all_levels(sessions.withColumn("week_start", monday), cinemas, aliases,
+                                  ("week_start",))
+    return weekly.select("week_start", "level", "area", *KPI_COLUMNS)
+
+
 def base_measures(sessions: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per business day, feed cinema and non-null film: count and sums (0 when all null)."""
     measures = cinema_measures(sessions, aliases).where(F.col("film").isNotNull())

@@ -10,8 +10,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marquee.operators import (competitors, compliance, coverage, kpis, presale, reports,
-                               sessions, titles)
+from marquee.operators import (competitors, compliance, coverage, forecast, kpis, presale,
+                               reports, sessions, titles)
 from marquee.plans import jobs
 from marquee.schemas import SCREENING_COLUMNS
 from marquee.session import new_work_dir
@@ -64,6 +64,12 @@ def film_kpis_all_levels(spark: SparkSession, root: str) -> DataFrame:
                                      _t(spark, root, "title_aliases"))
 
 
+def film_kpis_week(spark: SparkSession, root: str) -> DataFrame:
+    """KPIs per ISO week, level, area and film, with shares of the whole week."""
+    return kpis.week_kpis(_governing(spark, root), _t(spark, root, "cinemas"),
+                          _t(spark, root, "title_aliases"))
+
+
 def base_measures(spark: SparkSession, root: str) -> DataFrame:
     """Counts and sums per business day, feed cinema and film."""
     return kpis.base_measures(_governing(spark, root), _t(spark, root, "title_aliases"))
@@ -327,6 +333,12 @@ def priced_titles(spark: SparkSession, root: str, cinema_code: str = "70000000",
     return competitors.priced_titles(competitor_prices(spark, root), cinema_code, show_date)
 
 
+def price_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Own and competitor prices per title and show date across all pulls of the feed."""
+    pages = _t(spark, root, "price_history").unionByName(_t(spark, root, "price_pages"))
+    return competitors.price_trend(comparison_pairs(spark, root), pages)
+
+
 def competitor_price_gap(spark: SparkSession, root: str) -> DataFrame:
     """Lowest own against lowest competitor price per cinema, show date and title."""
     return competitors.competitor_price_gap(competitor_prices(spark, root))
@@ -572,13 +584,18 @@ def replace_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def box_office_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Next-day box office and share per cinema and film, fitted on the known days."""
-    from marquee.operators import forecast
+    """Next-day box office and share per cinema and film, as the last eight days foresaw them."""
     return forecast.box_office_forecast(_t(spark, root, "screenings"), _t(spark, root, "cinemas"),
                                         _t(spark, root, "title_aliases"),
                                         _t(spark, root, "forecasts"))
 
 
+def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Stored forecasts against what each cinema then took."""
+    return forecast.forecast_accuracy(_t(spark, root, "forecasts"), _t(spark, root, "screenings"),
+                                      _t(spark, root, "cinemas"), _t(spark, root, "title_aliases"))
+
+
 def presale_kpis_all_levels(spark: SparkSession, root: str) -> DataFrame:
     """All four presale KPI levels from one pass over the presale sessions."""
     return presale.presale_kpis_all_levels(_t(spark, root, "screenings"),

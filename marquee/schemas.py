@@ -108,7 +108,8 @@ FORECASTS = T.StructType([
 # Declared schema of every input table, by table name.
 INPUTS = {
     "screenings": SCREENINGS, "cinemas": CINEMAS, "competitors": COMPETITORS,
-    "merged_sites": MERGED_SITES, "price_pages": PRICE_PAGE, "watchlist": WATCHLIST,
+    "merged_sites": MERGED_SITES, "price_pages": PRICE_PAGE,
+    "price_history": PRICE_PAGE, "watchlist": WATCHLIST,
     "title_aliases": TITLE_ALIASES, "suspended_cinemas": SUSPENDED_CINEMAS,
     "user_grants": USER_GRANTS, "forecasts": FORECASTS,
 }

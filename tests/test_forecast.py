@@ -1,31 +1,41 @@
-"""Held-out accuracy of the next-day box-office forecast."""
+"""Accuracy of the next-day box-office forecast, and of stored forecasts."""
 
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import forecast
+from marquee.plans import queries as Q
 from marquee.sources.tables import read_table
 
 
-def test_forecast_beats_naive_baselines_on_held_out_days(spark):
-    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-
-    def t(name):
-        return read_table(spark, root, name)
-
-    cut = dt.date(2025, 3, 20)
-    out = forecast.box_office_forecast(t("screenings"), t("cinemas"), t("title_aliases"),
-                                       t("forecasts"), train_before=cut)
-    held_out = out.where(F.col("predict_date") >= F.lit(cut)).cache()
-    assert held_out.where(F.col("actual_bo").isNotNull()).count() > 100
-    model = forecast.weighted_abs_error(held_out, "predict_bo")
-    # naive: tomorrow sells what is already sold today
-    examples = forecast.forecast_examples(t("screenings"), t("title_aliases"))
-    naive = forecast.weighted_abs_error(
-        examples.where(F.col("predict_date") >= F.lit(cut)), "presale_bo")
-    assert model < naive
-    assert model < 0.5
-    shares = held_out.groupBy("cinema", "predict_date").agg(F.sum("predict_bo_percent").alias("s"))
-    assert shares.where((F.col("s") < 99.0) | (F.col("s") > 101.0)).count() == 0
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_forecast_beats_a_split_by_sessions(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    keys = ["fetch_date", "source_cinema", "film"]
+    made = Q.box_office_forecast(spark, root).toPandas()
+    assert len(made) > 100 and not made.duplicated(keys).any()
+    known = forecast.forecast_examples(*(read_table(spark, root, t) for t in (
+        "screenings", "cinemas", "title_aliases"))).where(F.col("actual_bo").isNotNull()).toPandas()
+    rows = made.merge(known, on=keys)
+    day = rows.groupby("fetch_date")
+    split = day["actual_bo"].transform("sum") * rows["session"] / day["session"].transform("sum")
+    model = (rows["predict_bo"].astype(float) - rows["actual_bo"]).abs().sum()
+    assert model <= 0.8 * (split - rows["actual_bo"]).abs().sum()
+
+
+def test_later_snapshots_leave_earlier_forecasts_alone(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    screenings, *rest = (read_table(spark, root, t) for t in (
+        "screenings", "cinemas", "title_aliases", "forecasts"))
+    latest = screenings.agg(F.max("fetch_date")).first()[0]
+    cut = latest - dt.timedelta(days=2)
+
+    def forecasts(rows):
+        made = forecast.box_office_forecast(rows, *rest)
+        return sorted(map(repr, made.where(F.col("fetch_date") == F.lit(cut)).collect()))
+
+    found = forecasts(screenings)
+    assert found and found == forecasts(screenings.where(F.col("fetch_date") <= F.lit(cut)))

@@ -1,12 +1,14 @@
 """Hand-worked cases on a tiny chain: KPI values, statuses, bands and tag counts."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from marquee.functions import clean_title, r2
-from marquee.operators import compliance, coverage, kpis, sessions
+from marquee.operators import competitors, compliance, coverage, forecast, kpis, sessions
+from marquee.schemas import FORECASTS, PRICE_PAGE
 from tests import fixtures as fx
 
 
@@ -150,3 +152,36 @@ def test_governing_snapshot_per_business_day(spark):
     got = sorted((r.op_date, r.film_raw, r.fetch_date) for r in gov.collect())
     assert got == [(dt.date(2024, 1, 1), "新片", d0), (dt.date(2024, 1, 2), "新片", d0),
                    (dt.date(2024, 1, 3), "后片", d1)]
+
+
+def test_week_kpis_recompute_shares(chain):
+    rows = _kpi_rows(kpis.week_kpis(*chain).where("level = 'chain'"), ["week_start", "film"])
+    assert set(rows) == {(fx.D1, "星河"), (fx.D1, "远山")}
+    hill = rows[(fx.D1, "远山")]
+    assert (hill["session"], hill["people"], hill["seats"], float(hill["bo"])) == (3, 1, 850, 35)
+    assert (hill["session_percent"], hill["people_per_session"], hill["avg_price"]) == (42.86, 0.33, 35.0)
+
+
+def test_price_trend_compares_with_the_pull_before(spark):
+    def page(day, *listed):
+        rows = [(code, None, None, film, "2024-02-01 19:00:00", price and Decimal(price), 0, "H", 9, "2D")
+                for code, film, price in listed]
+        return (dt.date(2024, 1, day), 1, 1, 1, rows)
+
+    first = page(1, ("R", " 星河\u3000", 30), ("R", "星河", 40), ("R", "远山", None))
+    pages = spark.createDataFrame([first, first, page(2, ("Z", "星河", 5)), page(4, ("R", "星河", 25))], PRICE_PAGE)
+    pairs = spark.createDataFrame([("A", "R", "rival"), ("B", "R", "rival"), ("A", "A", "own")],
+                                  "cinema_code string, compete_cinema_code string, compete_relation string")
+    found = sorted(competitors.price_trend(pairs, pages).collect())
+    assert [(r.cinema_code, r.title, r.fetch_date.day, r.min_price, r.max_price, r.previous_min_price,
+             r.price_change) for r in found] == [
+        (owner, "星河", *rest) for owner in "AB" for rest in ((1, 30, 40, None, None), (4, 25, 25, 30, -5))]
+
+
+def test_forecast_accuracy_counts_films_that_took_nothing(spark, chain):
+    made = [("A", "X", "South", film, value and Decimal(value), None, fx.D1, dt.date(2023, 12, 31))
+            for film, value in (("星河", 1000), ("星河", 1000), ("新片", 50), ("远山", None))]
+    row, = forecast.forecast_accuracy(spark.createDataFrame(made, FORECASTS), fx.screenings(spark),
+                                      fx.cinemas(spark), fx.aliases(spark)).collect()
+    assert (row.forecasts, row.predict_bo, row.actual_bo, row.abs_error, row.error_percent) \
+        == (2, 1050, 1300, 350, 26.92)
