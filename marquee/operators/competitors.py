@@ -20,6 +20,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from marquee.constants import RELATION_COMPETITOR, RELATION_OWN
+from marquee.functions import r2, safe_div
 from marquee.schemas import PRICE_PAGE, PRICE_ROW
 
 PAIR_COLUMNS = ["cinema_code", "cinema", "compete_cinema_code", "compete_cinema_name",
@@ -171,6 +172,29 @@ def price_trend(pairs: DataFrame, pages: DataFrame) -> DataFrame:
         (F.col("min_price") - F.col("previous_min_price")).cast("decimal(11,2)").alias("price_change"))
 
 
+def market_share(pairs: DataFrame, feed: DataFrame) -> DataFrame:
+    """Each own cinema's share of showings, seats and tickets against all its competitors.
+
+    Copies in the feed count once, and so does a competitor that is paired more than once. Sums
+    are taken per listed cinema before the pairs multiply them.
+    """
+    listed = _parse_showtime(feed.drop("fetch_date").dropDuplicates()).where(
+        F.col("movie_name").isNotNull() & F.col("showtime").isNotNull())
+    sums = listed.groupBy(F.col("cinema_code").alias("compete_cinema_code"), "show_date",
+                          _title().alias("title")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("seats").alias("seats"), F.sum("sold_count").alias("sold"))
+    own = F.col("cinema_code") == F.col("compete_cinema_code")
+    sides = pairs.where(own | (F.col("compete_relation") == F.lit(RELATION_COMPETITOR))) \
+        .select("cinema_code", "compete_cinema_code", own.alias("own")).distinct()
+    measures = ("sessions", "seats", "sold")
+    totals = sums.join(sides, "compete_cinema_code").groupBy("cinema_code", "show_date", "title").agg(*[
+        F.coalesce(F.sum(F.when(side, F.col(m))), F.lit(0)).alias(f"{name}_{m}")
+        for name, side in (("own", F.col("own")), ("competitor", ~F.col("own"))) for m in measures])
+    return totals.select("*", *[
+        r2(safe_div(f"own_{m}", F.col(f"own_{m}") + F.col(f"competitor_{m}")) * F.lit(100.0)).alias(share)
+        for m, share in zip(measures, ("session_share", "seat_share", "sold_share"), strict=True)])
+
+
 def competitor_price_gap(prices: DataFrame) -> DataFrame:
     """Lowest own price against lowest competitor price per cinema, show date and title."""
     rows = prices.where(F.col("price").isNotNull() & F.col("movie_name").isNotNull()).withColumn(

@@ -10,8 +10,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marquee.operators import (competitors, compliance, coverage, forecast, kpis, presale,
-                               reports, sessions, titles)
+from marquee.operators import (competitors, compliance, coverage, forecast, kpis, planning,
+                               presale, reports, sessions, titles)
 from marquee.plans import jobs
 from marquee.schemas import SCREENING_COLUMNS
 from marquee.session import new_work_dir
@@ -339,6 +339,11 @@ def price_trend(spark: SparkSession, root: str) -> DataFrame:
     return competitors.price_trend(comparison_pairs(spark, root), pages)
 
 
+def market_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each operating cinema's share of showings, seats and tickets against its competitors."""
+    return competitors.market_share(comparison_pairs(spark, root), price_feed_flatten(spark, root))
+
+
 def competitor_price_gap(spark: SparkSession, root: str) -> DataFrame:
     """Lowest own against lowest competitor price per cinema, show date and title."""
     return competitors.competitor_price_gap(competitor_prices(spark, root))
@@ -590,6 +595,17 @@ def box_office_forecast(spark: SparkSession, root: str) -> DataFrame:
                                         _t(spark, root, "forecasts"))
 
 
+def booking_curve(spark: SparkSession, root: str) -> DataFrame:
+    """How early each film sells: sales at every snapshot day as shares of the final result."""
+    return planning.booking_curve(_t(spark, root, "screenings"), _t(spark, root, "title_aliases"))
+
+
+def schedule_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Showings added, dropped and kept from one snapshot day to the next."""
+    return planning.schedule_changes(_t(spark, root, "screenings"), _t(spark, root, "cinemas"),
+                                     _t(spark, root, "title_aliases"))
+
+
 def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Stored forecasts against what each cinema then took."""
     return forecast.forecast_accuracy(_t(spark, root, "forecasts"), _t(spark, root, "screenings"),
