@@ -19,7 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marquee.constants import ACTIVE_STATUSES, KPI_HORIZON_DAYS
-from marquee.operators import competitors, compliance, coverage, kpis, presale, sessions
+from marquee.operators import (competitors, compliance, coverage, kpis, presale, reconciliation,
+                               sessions)
 from marquee.schemas import KPI_COLUMNS
 from marquee.sources.sinks import (export_report, read_stored, replace_partitions,
                                    replace_table)
@@ -275,3 +276,12 @@ def report_replication(primary: Store, replica: Store, as_of: dt.date) -> DataFr
                        {"fetch_date": as_of})
     cols = ["source_cinema", "cinema", "city", "film_center", *KPI_COLUMNS, "op_date", "fetch_date"]
     return replica.read(KPI_TABLES["cinema"]).where(F.col("fetch_date") == F.lit(as_of)).select(*cols)
+
+
+def load_reconciliation(screenings: DataFrame, cinemas: DataFrame, store: Store) -> DataFrame:
+    """Landed rows per fetch date and fate; rows without a title or a known cinema are stored in
+    ``unplaced_rows`` for follow-up."""
+    fates = reconciliation.newest_row_fates(screenings, cinemas).checkpoint()
+    replace_table(fates.where(F.col("fate").isin("untitled", "unknown_cinema")),
+                  store.path("unplaced_rows"), ["fate"])
+    return reconciliation.load_reconciliation(screenings, fates)

@@ -606,6 +606,12 @@ def schedule_changes(spark: SparkSession, root: str) -> DataFrame:
                                      _t(spark, root, "title_aliases"))
 
 
+def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed screening row accounted for: reported, or left out and why."""
+    return jobs.load_reconciliation(_t(spark, root, "screenings"), _t(spark, root, "cinemas"),
+                                    _store(spark, "reconciliation"))
+
+
 def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Stored forecasts against what each cinema then took."""
     return forecast.forecast_accuracy(_t(spark, root, "forecasts"), _t(spark, root, "screenings"),
