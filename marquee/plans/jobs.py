@@ -7,7 +7,7 @@ also sees its tables.
 
 Operating tables (KPIs, session detail) are partitioned by
 ``(fetch_date, op_date)``; a business day is read from the greatest fetch
-date that stored it (see ``current_rows``). Presale tables keep every fetch
+date loaded that is not after it (see ``lookups.stored_kpis``). Presale tables keep every fetch
 date, partitioned by ``(fetch_date, presale_date)``.
 """
 
@@ -19,17 +19,24 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marquee.constants import ACTIVE_STATUSES, KPI_HORIZON_DAYS
-from marquee.operators import (competitors, compliance, coverage, kpis, presale, reconciliation,
+from marquee.operators import (competitors, compliance, coverage, kpis, reconciliation, reports,
                                sessions)
 from marquee.schemas import KPI_COLUMNS
 from marquee.sources.sinks import (export_report, read_stored, replace_partitions,
                                    replace_table)
+from marquee.sources.snapshots import read_snapshot
 
 KPI_TABLES = {"chain": "film_total", "center": "film_center", "city": "film_city",
               "cinema": "film_cinema"}
 PRESALE_TABLES = {level: f"presale_{name}" for level, name in KPI_TABLES.items()}
 OPERATING_PARTITIONS = ["fetch_date", "op_date"]
 PRESALE_PARTITIONS = ["fetch_date", "presale_date"]
+KPI_LOADS = "film_kpi_loads"
+ALL_LEVELS = ("level string, area string, film string, session bigint, people bigint, seats bigint, "
+              "bo decimal(18,2), session_percent double, people_percent double, seats_percent double, "
+              "bo_percent double, supply_demand_ratio double, arrange_film_effect double, "
+              "arrange_film_benefit double, occupancy double, people_per_session double, "
+              "avg_price double, op_date date, fetch_date date")
 GAP_REPORT_LABELS = {"presale_date": "日期", "cinema_code": "影院编码", "cinema": "影院",
                      "city": "城市", "film_center": "排片中心", "film": "影片"}
 
@@ -57,13 +64,6 @@ class Store:
             return False
 
 
-def current_rows(stored: DataFrame, day: str = "op_date") -> DataFrame:
-    """For each ``day``, the rows of the greatest fetch date that stored it."""
-    slices = stored.select(day, "fetch_date").distinct()
-    newest = slices.groupBy(day).agg(F.max("fetch_date").alias("fetch_date"))
-    return stored.join(newest, [day, "fetch_date"], "left_semi")
-
-
 def pinned_snapshot(screenings: DataFrame, fetch_date: dt.date) -> DataFrame:
     """``fetch_date``'s newest snapshot with business days, pinned once for several writes.
 
@@ -95,12 +95,13 @@ def _write_kpi_levels(sessions_df: DataFrame, cinemas: DataFrame, aliases: DataF
                            partitions, static)
 
 
-def _log_load(snapshot: DataFrame, store: Store, fetch_date: dt.date) -> None:
+def _log_load(snapshot: DataFrame, store: Store, fetch_date: dt.date, kpis_loaded: bool = False) -> None:
+    """Log the load; ``kpis_loaded`` also lets lookups read the KPI tables of ``fetch_date``."""
     newest = snapshot.agg(F.max("snapshot_ts")).first()[0]
     log = snapshot.sparkSession.createDataFrame(
         [(fetch_date, newest)], "fetch_date date, update_time timestamp_ntz")
-    replace_partitions(log, store.path("update_timelist"), ["fetch_date"],
-                       {"fetch_date": fetch_date})
+    for table in [KPI_LOADS] * kpis_loaded + ["update_timelist"]:
+        replace_partitions(log, store.path(table), ["fetch_date"], {"fetch_date": fetch_date})
 
 
 def read_all_levels(store: Store, tables=KPI_TABLES, days=("op_date", "fetch_date")) -> DataFrame:
@@ -119,25 +120,48 @@ def read_all_levels(store: Store, tables=KPI_TABLES, days=("op_date", "fetch_dat
 
 def intraday_kpi_refresh(screenings: DataFrame, cinemas: DataFrame, aliases: DataFrame,
                          store: Store, as_of: dt.date | None = None,
-                         snapshot: DataFrame | None = None) -> DataFrame:
+                         snapshot: DataFrame | None = None) -> DataFrame | None:
     """Rebuild the four KPI tables and session detail for [L, L+21] from L's newest snapshot.
 
     Replaces the slice ``fetch_date = L`` and logs the load last. Returns the
-    stored KPI rows of that slice.
+    stored KPI rows of that slice; None, with nothing written, if L has no snapshot.
     """
     as_of = as_of or sessions.latest_fetch_date(screenings)
     if as_of is None or not _has_snapshot(screenings, as_of):
-        return read_all_levels(store) if store.exists("film_total") else None
+        return None
     snapshot = snapshot if snapshot is not None else pinned_snapshot(screenings, as_of)
     rows = _in_days(snapshot, as_of, as_of + dt.timedelta(days=KPI_HORIZON_DAYS))
     static = {"fetch_date": as_of}
     _write_kpi_levels(rows, cinemas, aliases, store, static)
     replace_partitions(kpis.session_detail(rows, cinemas, aliases), store.path("session_detail"),
                        OPERATING_PARTITIONS, static)
-    _log_load(snapshot, store, as_of)
+    _log_load(snapshot, store, as_of, kpis_loaded=True)
     return read_all_levels(store).where(F.col("fetch_date") == F.lit(as_of))
 
 
+def refresh_from_file(spark: SparkSession, landing: str, fetch_date: dt.date, cinemas: DataFrame,
+                      aliases: DataFrame, store: Store, null_value: str = "") -> DataFrame | None:
+    """Run the intraday refresh on the snapshot file landed for ``fetch_date``.
+
+    A missing file loads nothing and leaves the store as it is; the result is then None.
+    """
+    rows = read_snapshot(spark, landing, fetch_date, null_value)
+    return intraday_kpi_refresh(rows, cinemas, aliases, store, fetch_date)
+
+
+def rebuild_kpi_tables(screenings: DataFrame, cinemas: DataFrame, aliases: DataFrame, store: Store) -> None:
+    """Reload the four KPI tables whole, for every business day, in one pass.
+
+    Each day is stored once, under the fetch date that governs it. The loads are logged last.
+    """
+    loads = reports.record_load(screenings).checkpoint()
+    measures = kpis.cinema_measures(sessions.governing_sessions(screenings), aliases).checkpoint()
+    for level, table in KPI_TABLES.items():
+        replace_table(kpis.level_kpis(measures, cinemas, level), store.path(table), OPERATING_PARTITIONS)
+    for table in (KPI_LOADS, "update_timelist"):
+        replace_table(loads, store.path(table), ["fetch_date"])
+
+
 def presale_refresh(screenings: DataFrame, cinemas: DataFrame, aliases: DataFrame,
                     store: Store, as_of: dt.date | None = None,
                     snapshot: DataFrame | None = None, log: bool = True) -> DataFrame:
@@ -247,7 +271,7 @@ def close_day(screenings: DataFrame, cinemas: DataFrame, aliases: DataFrame,
     watchlist_refresh(screenings, cinemas, aliases, watchlist, store, day, snapshot, log=False)
     for table in [*KPI_TABLES.values(), "session_detail"]:
         _drop_forecasts_of(store, table, day)
-    _log_load(snapshot, store, day)
+    _log_load(snapshot, store, day, kpis_loaded=True)
     return read_all_levels(store).where(
         (F.col("fetch_date") == F.lit(day)) & (F.col("op_date") == F.lit(day)))
 

@@ -457,28 +457,12 @@ def _store(spark: SparkSession, purpose: str) -> jobs.Store:
     return jobs.Store(spark, new_work_dir(spark, purpose))
 
 
-def _empty_all_levels(spark: SparkSession) -> DataFrame:
-    schema = ("level string, area string, film string, session bigint, people bigint, "
-              "seats bigint, bo decimal(18,2), session_percent double, people_percent double, "
-              "seats_percent double, bo_percent double, supply_demand_ratio double, "
-              "arrange_film_effect double, arrange_film_benefit double, occupancy double, "
-              "people_per_session double, avg_price double, op_date date, fetch_date date")
-    return spark.createDataFrame([], schema)
-
-
-def intraday_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the KPI tables and detail for today to +21 days from today's newest snapshot."""
-    out = jobs.intraday_kpi_refresh(_t(spark, root, "screenings"), _t(spark, root, "cinemas"),
-                                    _t(spark, root, "title_aliases"), _store(spark, "intraday"))
-    return out if out is not None else _empty_all_levels(spark)
-
-
 def close_day(spark: SparkSession, root: str) -> DataFrame:
     """Restate yesterday's business day from yesterday's last snapshot."""
     out = jobs.close_day(_t(spark, root, "screenings"), _t(spark, root, "cinemas"),
                          _t(spark, root, "title_aliases"), _t(spark, root, "watchlist"),
                          _store(spark, "close-day"))
-    return out if out is not None else _empty_all_levels(spark)
+    return out if out is not None else spark.createDataFrame([], jobs.ALL_LEVELS)
 
 
 def presale_refresh(spark: SparkSession, root: str) -> DataFrame:

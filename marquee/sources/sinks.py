@@ -74,7 +74,8 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Empty the table and reload it whole from ``df`` (which must not read ``path``)."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
