@@ -60,12 +60,6 @@ def latest_fetch_date(screenings: DataFrame):
     return screenings.agg(F.max("fetch_date")).first()[0]
 
 
-def newest_snapshot_ts(screenings: DataFrame, fetch_date):
-    """The newest ``snapshot_ts`` of one fetch date (filter pushed to the scan)."""
-    return (screenings.where(F.col("fetch_date") == F.lit(fetch_date))
-            .agg(F.max("snapshot_ts")).first()[0])
-
-
 def latest_snapshot(screenings: DataFrame, as_of=None) -> DataFrame:
     """Rows of the newest snapshot of fetch date ``as_of``, exact repeats once.
 

@@ -32,13 +32,6 @@ def build_session(app_name: str = "marquee", master: str | None = None,
     return builder.getOrCreate()
 
 
-def apply_sql_conf(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings to an existing session."""
-    for key, value in DEFAULT_CONF.items():
-        if key.startswith("spark.sql."):
-            spark.conf.set(key, value)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
