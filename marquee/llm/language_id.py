@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.text_arrays import mix, slices, text_bytes
+from marquee.llm.text_arrays import slices, text_bytes
 
 UNDETERMINED = "und"
 
