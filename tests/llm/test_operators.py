@@ -94,6 +94,15 @@ def test_shared_passages_are_found_and_others_left_alone(documents):
     assert (match.start, match.n_words, match.match_start, match.similarity) == (40, 70, 0, 1.0)
 
 
+def test_large_groups_of_near_copies_are_matched(spark):
+    notices = [_words(1000 + k, 60).split() for k in range(8)]
+    rows = [(i, " ".join([_words(2000 + i, 30), *notices[i % 8][:30], f"on-day-{i}", *notices[i % 8][31:], _words(9000 + i, 30)]))
+            for i in range(2400)]
+    found = shared_passages(spark.createDataFrame(rows, TEXT)).select("doc_id").distinct().count()
+    # A text is missed if words of its own have the smallest hash under three of the four functions.
+    assert found >= 2350
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"aa": "abcd ", "bb": "cdef ", "cc": "eçéñ "}
     source = random.Random(5)
