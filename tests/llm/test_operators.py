@@ -103,6 +103,14 @@ def test_large_groups_of_near_copies_are_matched(spark):
     assert found >= 2350
 
 
+def test_near_passages_with_other_text_between_them_are_found(spark):
+    first, second = _words(12, 60).split(), _words(13, 60).split()
+    rows = [(i, " ".join([*first[:30], f"one-{i}", *first[31:], _words(14 + i, 200),
+                          *second[:30], f"two-{i}", *second[31:]])) for i in range(2)]
+    found = shared_passages(spark.createDataFrame(rows, TEXT)).where("doc_id = 0").collect()
+    assert sorted((r.start, r.n_words, r.match_start, r.match_n_words) for r in found) == [(0, 60, 0, 60), (260, 60, 260, 60)]
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"aa": "abcd ", "bb": "cdef ", "cc": "eçéñ "}
     source = random.Random(5)
