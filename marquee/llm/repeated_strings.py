@@ -10,7 +10,8 @@ place, so the anchors around a string decide whether it repeats.
 1. Anchors sort by their core. A core that occurs once has no repeated string around it.
 2. Anchors with equal cores sort by all ``LENGTH``-byte strings that hold the core, taken
    together. If these agree as a whole, all of the strings repeat.
-3. What is left lies at the edge of a repeated passage: each single string is compared.
+3. What is left lies at the edge of a repeated passage: each single string is compared. Those
+   around a core with more than ``MANY`` anchors are counted by hash, so no task needs them all.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from marquee.llm.text_arrays import BASE, BYTE_CODE, mix, slices, text_bytes
 LENGTH, REACH = 200, 128
 CORE = LENGTH - REACH + 1
 WIDTH = LENGTH + REACH - 1
+MANY = 10_000
 _INVERSE = pow(int(BASE), -1, 2**64)
 
 
@@ -116,6 +118,24 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     ["text_id", "at", "left", "right", "core", "around"])
 
 
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of the strings around the anchors listed in ``many``, by how far before it they start."""
+    for batch in batches:
+        for part in slices(batch, size=1 << 19):
+            many = part.column("many")
+            text = np.repeat(np.arange(part.num_rows), pc.list_value_length(many).to_numpy())
+            data, at = text_bytes(part.column("text"))
+            hashes, place = Hashes(data), many.flatten().to_numpy() + at[text]
+            for back in range(REACH):
+                some = np.flatnonzero((place - back >= at[text]) & (place - back + LENGTH <= at[text + 1]))
+                start = place[some] - back
+                value = mix(hashes(start, start + LENGTH) + np.uint64(back))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("text_id").take(pa.array(text[some])), pa.array((place - at[text])[some].astype(np.int32)),
+                     pa.array(np.full(len(some), back, np.int32)), pa.array(value.view(np.int64))],
+                    ["text_id", "at", "back", "string"])
+
+
 def _edges(table: pa.Table) -> pa.Table:
     """Compare every string around the anchors of one bucket. Those that repeat around one anchor
     all hold its core, so together they cover one span."""
@@ -154,25 +174,34 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     ordered = one_core.orderBy("hull")
     before, after = F.lag("hull").over(ordered), F.lead("hull").over(ordered)
     ranked = anchors.select("*", before.alias("before"), after.alias("after"),
-                            (F.min("hull").over(one_core) != F.max("hull").over(one_core)).alias("mixed")) \
+                            (F.min("hull").over(one_core) != F.max("hull").over(one_core)).alias("mixed"),
+                            (F.count("*").over(one_core) > MANY).alias("crowded")) \
         .where(F.col("before").isNotNull() | F.col("after").isNotNull())
     whole = F.coalesce(F.col("before") == F.col("hull"), F.lit(False)) \
         | F.coalesce(F.col("after") == F.col("hull"), F.lit(False))
     asked = F.col("mixed") & F.coalesce(F.col("before") != F.col("hull"), F.lit(True))
     marks = ranked.groupBy("text_id").agg(
         F.collect_list(F.when(whole, F.col("at"))).alias("whole"),
-        F.collect_list(F.when(asked, F.col("at"))).alias("asked"))
+        F.collect_list(F.when(asked, F.when(F.col("crowded"), -1 - F.col("at")).otherwise(F.col("at")))).alias("asked"))
     marked = texts.join(marks.hint("shuffle_merge"), "text_id")
     buckets = max(1, texts.count() // 2000)
-    edges = marked.where(F.size("asked") > 0).select("text_id", "text", "asked") \
+    # Anchors of crowded cores are negative in the one list, so both uses of it share a shuffle.
+    few, many = F.filter("asked", lambda at: at >= 0), F.transform(F.filter("asked", lambda at: at < 0), lambda at: -1 - at)
+    edges = marked.where(F.size(few) > 0).select("text_id", "text", few.alias("asked")) \
         .mapInArrow(_contexts, "text_id long, at int, left int, right int, core long, around binary") \
         .groupBy(F.pmod(F.xxhash64("core"), F.lit(buckets))) \
         .applyInArrow(_edges, "text_id long, start int, stop int")
+    strings = marked.where(F.size(many) > 0).select("text_id", "text", many.alias("many")) \
+        .mapInArrow(_strings, "text_id long, at int, back int, string long")
+    again = strings.groupBy("string").count().where("count > 1")
+    crowded = strings.join(again, "string", "left_semi").groupBy("text_id", "at").agg(
+        F.max("back").alias("most"), F.min("back").alias("least")) \
+        .select("text_id", (F.col("at") - F.col("most")).alias("start"), (F.col("at") - F.col("least") + LENGTH).alias("stop"))
     size = F.octet_length("text")
     inner = marked.select("text_id", size.alias("size"), F.explode("whole").alias("at")).select(
         "text_id", F.greatest(F.col("at") - REACH + 1, F.lit(0)).alias("start"),
         F.least(F.col("at") + LENGTH, "size").alias("stop"))
-    return inner.unionByName(edges)
+    return inner.unionByName(edges).unionByName(crowded)
 
 
 def remove_repeated_strings(docs: DataFrame, carried: Sequence[str] = ("doc_id",)) -> DataFrame:

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from marquee.llm import hamming_search, queries
+from marquee.llm import hamming_search, queries, repeated_strings
 from marquee.llm.chat_format import best_branches, conversation_digest, format_conversations
 from marquee.llm.decontamination import decontaminate, find_phrases
 from marquee.llm.domain_mixing import mix_to_targets
@@ -64,6 +64,23 @@ def test_repeated_strings_equal_brute_force(documents):
     assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, expected))
 
 
+def test_strings_around_a_common_line_are_not_gathered_in_one_task(spark, monkeypatch):
+    line, longer, compare = _words(21, 25)[:110], _words(22, 60)[:150], repeated_strings._edges
+
+    def edges(table):
+        assert max(table["core"].value_counts().field("counts").to_pylist()) <= 50
+        return compare(table)
+
+    rows = [(i, _words(3000 + i, 50) + line + (longer if i % 40 == 0 else "") + _words(4000 + i, 50)) for i in range(200)]
+    texts = spark.createDataFrame(rows, "text_id long, text string")
+    cover = lambda: {(r.text_id, k) for r in repeated_strings.repeated_spans(texts).collect() for k in range(r.start, r.stop)}
+    whole = cover()
+    assert {i for i, _ in whole} == set(range(0, 200, 40))
+    monkeypatch.setattr(repeated_strings, "MANY", 50, raising=False)
+    monkeypatch.setattr(repeated_strings, "_edges", edges)
+    assert cover() == whole
+
+
 def test_similar_groups_equal_brute_force(documents):
     named = documents.where("doc_id is not null and doc_id != 31")
     sets = {}
