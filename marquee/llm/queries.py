@@ -12,6 +12,8 @@ from marquee.llm.language_id import fit_languages, identify_language
 from marquee.llm.language_model import score_texts
 from marquee.llm.ngram_join import similar_groups
 from marquee.llm.passages import shared_passages
+from marquee.llm.periodic_runs import collapse_runs
+from marquee.llm.quality_rules import judge_quality
 from marquee.llm.quality_sampling import resample_by_quality
 from marquee.llm.repeated_strings import remove_repeated_strings
 from marquee.llm.tables import pinned
@@ -93,3 +95,24 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").select("doc_id", "text", (_fold(10) != 0).alias("train"))
     return score_texts(docs).select("doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known",
                                     "train_tokens", "base_score", "score")
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents read like prose of their language, and the counts behind it."""
+    return judge_quality(_table(spark, root, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: how many periodic runs its words have, the longest of them, and digests of all
+    runs and of the text collapsed to the first period of each."""
+    found = collapse_runs(docs)
+    line = F.transform("runs", lambda r: F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]))
+    # longest first, then the smallest start and period
+    order = F.array_sort(F.transform("runs", lambda r: F.struct((-r["length"]).alias("rank"), r["start"], r["period"])))
+    longest = F.get(order, 0)
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"),
+        (-F.col("longest.rank")).alias("length"), F.col("longest.period").alias("period"),
+        F.floor(-1000 * F.col("longest.rank") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(line, lambda x: F.concat(x, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
