@@ -20,7 +20,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from marquee.constants import RELATION_COMPETITOR, RELATION_OWN
-from marquee.functions import r2, safe_div
+from marquee.functions import calendar_date, r2, safe_div
+from marquee.operators.groups import connected_groups
+from marquee.operators.sessions import active, newest_snapshots
+from marquee.operators.titles import with_film
 from marquee.schemas import PRICE_PAGE, PRICE_ROW
 
 PAIR_COLUMNS = ["cinema_code", "cinema", "compete_cinema_code", "compete_cinema_name",
@@ -208,3 +211,69 @@ def competitor_price_gap(prices: DataFrame) -> DataFrame:
                       & F.col("competitor_min_price").isNotNull())
     return both.withColumn(
         "price_gap", (F.col("own_min_price") - F.col("competitor_min_price")).cast("decimal(11,2)"))
+
+
+def known_prices(pages: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Per listed cinema, film and show date: ``pulls``, its least price at each pull that has one.
+
+    A screening is listed for two weeks at most, so the pulls of a show date fit one short array.
+    """
+    keys = ["compete_cinema_code", "show_date", "fetch_date"]
+    listed = _parse_showtime(flatten_pages(pages)).where("price is not null and show_date is not null") \
+        .withColumnRenamed("cinema_code", "compete_cinema_code")
+    raw = listed.groupBy(*keys, "movie_name").agg(F.min("price").alias("price"))
+    least = with_film(raw, aliases, "movie_name").where(F.col("film").isNotNull()) \
+        .groupBy(*keys, "film").agg(F.min("price").alias("price"))
+    return least.groupBy("compete_cinema_code", "film", "show_date").agg(
+        F.sort_array(F.collect_list(F.struct("fetch_date", "price"))).alias("pulls"))
+
+
+def price_position(screenings: DataFrame, cinemas: DataFrame, aliases: DataFrame, pairs: DataFrame,
+                   pages: DataFrame) -> DataFrame:
+    """Average ticket price of each operating cinema against its cheapest competitor, as known then.
+
+    For every snapshot day, film and show date, each competitor counts with its price in the latest
+    pull up to that day. All pulls of a listing are in one row, so the join finds one row per
+    competitor and picks the pull from it. Later pulls never change the rows of earlier days.
+    """
+    keys = ["fetch_date", "source_cinema", "show_date"]
+    raw = active(newest_snapshots(screenings)).groupBy(
+        "fetch_date", "source_cinema", calendar_date("show_ts").alias("show_date"), "film_raw").agg(
+        F.sum("bo").alias("bo"), F.sum("people").alias("people"))
+    sold = with_film(raw, aliases).groupBy(*keys, "film").agg(F.sum("bo").alias("bo"), F.sum("people").alias("people"))
+    codes = cinemas.where(F.col("op_status") == 1).select("source_cinema", "cinema_code")
+    own = sold.where(F.col("film").isNotNull() & (F.col("people") != 0)).join(codes, "source_cinema") \
+        .withColumn("own_price", r2(safe_div("bo", "people")))
+    rivals = pairs.where((F.col("compete_relation") == F.lit(RELATION_COMPETITOR))
+                         & (F.col("compete_cinema_code") != F.col("cinema_code"))) \
+        .select("cinema_code", "compete_cinema_code").distinct()
+    seen = own.join(rivals, "cinema_code").join(known_prices(pages, aliases),
+                                                ["compete_cinema_code", "film", "show_date"])
+    known = F.element_at(F.filter("pulls", lambda pull: pull["fetch_date"] <= F.col("snapshot_day")), -1)
+    seen = seen.withColumn("snapshot_day", F.col("fetch_date")).where(F.col("pulls")[0]["fetch_date"] <= F.col("fetch_date"))
+    # the least price first, then the latest pull
+    rank = F.struct(known["price"].alias("price"), (-F.unix_date(known["fetch_date"])).alias("age"))
+    best = seen.groupBy(*keys, "film", "own_price").agg(F.min(rank).alias("best"))
+    price = F.col("best.price")
+    return best.select(*keys, "film", "own_price", price.alias("competitor_price"),
+                       F.date_from_unix_date(-F.col("best.age")).alias("pull_date"),
+                       r2(F.col("own_price") - price.cast("double")).alias("price_gap"))
+
+
+def local_markets(pairs: DataFrame, cinemas: DataFrame) -> DataFrame:
+    """Own and competing cinemas of each city that compete directly or through others.
+
+    A market is named by its first code; a competitor of cinemas in two cities is in a market of each.
+    """
+    def cinema(code: str) -> Column:
+        return F.struct("city", F.col(code).alias("cinema_code"))
+
+    links = pairs.where(F.col("city").isNotNull()).select(
+        cinema("cinema_code").alias("a"), cinema("compete_cinema_code").alias("b"))
+    own = cinemas.where(F.col("op_status") == 1).select("cinema_code", F.lit(True).alias("is_own"))
+    members = connected_groups(links).select("node.*", F.col("root.cinema_code").alias("market")) \
+        .join(own, "cinema_code", "left").withColumn("is_own", F.coalesce("is_own", F.lit(False)))
+    sizes = members.groupBy("city", "market").agg(
+        F.count(F.lit(1)).alias("market_size"), F.count_if("is_own").alias("own_size"))
+    return members.join(sizes, ["city", "market"]).select(
+        "city", "cinema_code", "market", "is_own", "market_size", "own_size")

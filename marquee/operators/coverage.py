@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from marquee.constants import (KPI_HORIZON_DAYS, STATUS_APPROVED, STATUS_HORIZON_DAYS,
                                STATUS_OPEN, STATUS_PLANNED)
-from marquee.operators.sessions import active, latest_fetch_date, latest_sessions, within_horizon
+from marquee.operators.sessions import (active, latest_fetch_date, latest_sessions, latest_snapshot,
+                                        within_horizon)
 from marquee.operators.titles import with_film
 
 STATUS_COUNTS = {"status_open": STATUS_OPEN, "status_plan": STATUS_PLANNED,
@@ -67,9 +68,10 @@ def unscheduled_films(screenings: DataFrame, cinemas: DataFrame, aliases: DataFr
     as_of = as_of or latest_fetch_date(screenings)
     # small aggregate read twice below: pinned once
     counts = _status_rows(screenings, aliases, as_of, horizon_days).checkpoint()
-    day_films = counts.select("op_date", "film").distinct()
+    # one row per day of the horizon, with the films shown anywhere that day
+    day_films = F.broadcast(counts.groupBy("op_date").agg(F.collect_set("film").alias("films")))
     grid = cinema_days(_operating(cinemas).drop("cinema_code"), as_of, horizon_days)
-    candidates = grid.join(day_films, "op_date", "inner")
+    candidates = grid.join(day_films, "op_date").withColumn("film", F.explode("films"))
     scheduled = counts.select("op_date", "source_cinema", "film")
     return candidates.join(scheduled, ["op_date", "source_cinema", "film"], "left_anti").select(
         "op_date", "source_cinema", "cinema", "city", "film_center", "film",
@@ -133,3 +135,39 @@ def top_film_gaps(screenings: DataFrame, cinemas: DataFrame, suspended: DataFram
         F.col("op_date").alias("presale_date"), "source_cinema", "film")
     return candidates.join(open_films, ["presale_date", "source_cinema", "film"], "left_anti").select(
         "presale_date", "cinema_code", "cinema", "city", "film_center", "film")
+
+
+def gap_slots(screenings: DataFrame, cinemas: DataFrame, suspended: DataFrame, aliases: DataFrame,
+              as_of: dt.date | None = None, minutes: int = 150, opening_hour: int = 7,
+              closing_hour: int = 23) -> DataFrame:
+    """Free hall times of the cinemas in ``top_film_gaps``, long enough for a showing.
+
+    A session holds its hall for ``minutes``. A free stretch reaches from the latest end among the
+    sessions before to the next start, between opening and closing on the calendar day. The sweep runs
+    hall by hall, so a flagship with many halls is many small groups.
+    """
+    as_of = as_of or latest_fetch_date(screenings)
+    gaps = top_film_gaps(screenings, cinemas, suspended, aliases, as_of)
+    missing = gaps.groupBy("presale_date", "cinema_code", "cinema").agg(
+        F.array_sort(F.collect_set("film")).alias("films"))
+    midnight = F.col("presale_date").cast("timestamp_ntz")
+    snapshot = latest_snapshot(screenings, as_of).where(F.col("hall").isNotNull())
+    length = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
+    # the snapshot's halls and sessions are each read once for at most a few days
+    halls = (missing.join(cinemas.select("cinema_code", "source_cinema"), "cinema_code")
+             .join(snapshot.select("source_cinema", "hall").distinct(), "source_cinema")
+             .withColumn("opening", midnight + F.make_dt_interval(F.lit(0), F.lit(opening_hour)))
+             .withColumn("closing", midnight + F.make_dt_interval(F.lit(0), F.lit(closing_hour)))).checkpoint()
+    held = active(snapshot).select("source_cinema", "hall", F.col("show_ts").alias("start"),
+                                   (F.col("show_ts") + length).alias("stop")).distinct()
+    sessions = halls.join(held, ["source_cinema", "hall"]).where("stop > opening and start < closing")
+    ends = halls.withColumn("start", F.col("closing")).withColumn("stop", F.col("closing"))
+    before = Window.partitionBy("presale_date", "cinema_code", "hall").orderBy("start") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    swept = sessions.unionByName(ends).withColumn(
+        "free_from", F.greatest("opening", F.max("stop").over(before))).withColumnRenamed("start", "free_until")
+    free = F.col("free_until") - F.col("free_from")
+    free_minutes = F.extract(F.lit("HOUR"), free) * 60 + F.extract(F.lit("MINUTE"), free)
+    return swept.where(free >= length).select(
+        "presale_date", "cinema_code", "cinema", "hall", "free_from", "free_until",
+        F.floor(free_minutes / minutes).cast("int").alias("showings"), "films")

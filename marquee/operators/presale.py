@@ -103,14 +103,12 @@ def presale_trend_wide(trend: DataFrame) -> DataFrame:
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: str, values: list[str]) -> DataFrame:
-    """For each key, the values of the row with the smallest ``order`` (first inserted).
+    """For each key, ``values`` of the row with the smallest ``order`` (first inserted).
 
     ``min_by`` is an ordinary aggregate with a map-side partial step, so a key
     with very many stored rows never gathers them in one task.
     """
-    return df.groupBy(*keys).agg(
-        *[F.min_by(v, order).alias(v) for v in values],
-        F.count(F.lit(1)).alias("stored_rows"), F.min(order).alias(order))
+    return df.groupBy(*keys).agg(*[F.min_by(v, order).alias(v) for v in values])
 
 
 def stored_presale_city_rows(screenings: DataFrame, cinemas: DataFrame,
@@ -136,5 +134,4 @@ def trend_cell_first_value(screenings: DataFrame, cinemas: DataFrame, aliases: D
     first = first_per_key(stored, ["fetch_date", "presale_date", "city", "film"],
                           "snapshot_ts", [metric])
     return first.select("fetch_date", "presale_date", "city", "film",
-                        F.col(metric).alias("value"), "stored_rows",
-                        F.col("snapshot_ts").alias("first_snapshot_ts"))
+                        F.col(metric).alias("value"))

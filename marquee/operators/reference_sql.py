@@ -440,3 +440,55 @@ PRESALE_KPIS_ALL_LEVELS = f"""SELECT 'chain' AS level, CAST(NULL AS VARCHAR) AS
 UNION ALL SELECT 'center', film_center, {_PRESALE_COLS} FROM ({PRESALE_KPIS_CENTER})
 UNION ALL SELECT 'city', city, {_PRESALE_COLS} FROM ({PRESALE_KPIS_CITY})
 UNION ALL SELECT 'cinema', source_cinema, {_PRESALE_COLS} FROM ({PRESALE_KPIS_CINEMA})"""
+
+# --- planning on top of the reports -----------------------------------------------
+
+# Every competitor price known at a snapshot is listed; the newest of each competitor counts.
+PRICE_POSITION = f"""WITH {CATALOG},
+newest AS (SELECT DISTINCT s.* FROM screenings s JOIN catalog USING (fetch_date, snapshot_ts) WHERE session_status IN {ACTIVE}),
+{titled('newest', 'shown')},
+own AS (
+  SELECT fetch_date, source_cinema, CAST(show_ts AS DATE) AS show_date, film, {r2(div('coalesce(sum(bo), 0)', 'sum(people)'))} AS own_price
+  FROM shown WHERE film IS NOT NULL GROUP BY ALL HAVING sum(people) <> 0),
+pages AS (SELECT fetch_date, unnest(data) AS r FROM (SELECT * FROM price_history UNION ALL SELECT * FROM price_pages) WHERE status = 1),
+feed AS (SELECT fetch_date AS pull, r.cinema_code AS code, r.movie_name AS film_raw, CAST(r.showtime AS DATE) AS show_date, r.price AS price FROM pages),
+{titled('feed', 'listed')},
+pairs AS (SELECT DISTINCT cinema_code, compete_cinema_code AS code FROM ({COMPARISON_PAIRS})
+          WHERE compete_relation = '竞对' AND compete_cinema_code <> cinema_code),
+known AS (
+  SELECT o.*, l.code, l.pull, l.price, max(l.pull) OVER (PARTITION BY o.fetch_date, o.source_cinema, o.show_date, o.film, l.code) AS last_pull
+  FROM own o JOIN cinemas c ON c.source_cinema = o.source_cinema AND c.op_status = 1 JOIN pairs USING (cinema_code)
+  JOIN listed l ON l.code = pairs.code AND l.film = o.film AND l.show_date = o.show_date AND l.pull <= o.fetch_date AND l.price IS NOT NULL),
+least AS (SELECT *, min(price) OVER (PARTITION BY fetch_date, source_cinema, show_date, film, code) AS code_price FROM known WHERE pull = last_pull),
+best AS (SELECT *, min(code_price) OVER (PARTITION BY fetch_date, source_cinema, show_date, film) AS competitor_price FROM least)
+SELECT fetch_date, source_cinema, show_date, film, own_price, competitor_price, max(pull) AS pull_date,
+  {r2('own_price - CAST(competitor_price AS DOUBLE)')} AS price_gap
+FROM best WHERE code_price = competitor_price GROUP BY ALL"""
+
+# A free stretch starts at opening or at the end of a session, where no session is running.
+GAP_SLOTS = f"""WITH {CATALOG}, {LATEST},
+gaps AS (SELECT presale_date, cinema_code, cinema, list_sort(list(DISTINCT film)) AS films FROM ({TOP_FILM_GAPS}) GROUP BY ALL),
+halls AS (
+  SELECT DISTINCT g.*, source_cinema, hall, presale_date + INTERVAL 7 HOUR AS opening, presale_date + INTERVAL 23 HOUR AS closing
+  FROM gaps g JOIN cinemas USING (cinema_code) JOIN latest USING (source_cinema) WHERE hall IS NOT NULL),
+held AS (SELECT source_cinema, hall, show_ts AS start, show_ts + INTERVAL 150 MINUTE AS stop FROM latest WHERE session_status IN {ACTIVE}),
+starts AS (
+  SELECT *, opening AS free_from FROM halls
+  UNION SELECT h.*, s.stop FROM halls h JOIN held s ON s.source_cinema = h.source_cinema AND s.hall = h.hall AND s.stop > opening AND s.stop < closing),
+free AS (
+  SELECT *, coalesce((SELECT min(start) FROM held s WHERE s.source_cinema = t.source_cinema AND s.hall = t.hall
+                      AND start >= free_from AND start < closing), closing) AS free_until
+  FROM starts t WHERE NOT EXISTS (SELECT 1 FROM held s WHERE s.source_cinema = t.source_cinema AND s.hall = t.hall
+                                  AND start < free_from AND stop > free_from))
+SELECT presale_date, cinema_code, cinema, hall, free_from, free_until,
+  CAST(date_diff('minute', free_from, free_until) // 150 AS INTEGER) AS showings, films
+FROM free WHERE free_until - free_from >= INTERVAL 150 MINUTE"""
+
+LOCAL_MARKETS = f"""WITH RECURSIVE links AS (
+  SELECT DISTINCT city, cinema_code AS a, compete_cinema_code AS b FROM ({COMPARISON_PAIRS}) WHERE city IS NOT NULL),
+sides AS (SELECT * FROM links UNION SELECT city, b, a FROM links),
+reach AS (SELECT city, a, a AS b FROM sides UNION SELECT r.city, r.a, l.b FROM reach r JOIN sides l ON l.city = r.city AND l.a = r.b),
+markets AS (SELECT city, a AS cinema_code, min(b) AS market FROM reach GROUP BY ALL),
+marked AS (SELECT *, cinema_code IN (SELECT cinema_code FROM cinemas WHERE op_status = 1) AS is_own FROM markets)
+SELECT *, count(*) OVER m AS market_size, count(*) FILTER (is_own) OVER m AS own_size
+FROM marked WINDOW m AS (PARTITION BY city, market)"""

@@ -8,29 +8,29 @@ also sees its tables.
 Operating tables (KPIs, session detail) are partitioned by
 ``(fetch_date, op_date)``; a business day is read from the greatest fetch
 date loaded that is not after it (see ``lookups.stored_kpis``). Presale tables keep every fetch
-date, partitioned by ``(fetch_date, presale_date)``.
+date and are partitioned by it. Watch-list tables hold each business day once, as its newest load
+left it. The streaming refreshes write the same tables in the same layout.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marquee.constants import ACTIVE_STATUSES, KPI_HORIZON_DAYS
 from marquee.operators import (competitors, compliance, coverage, kpis, reconciliation, reports,
                                sessions)
 from marquee.schemas import KPI_COLUMNS
-from marquee.sources.sinks import (export_report, read_stored, replace_partitions,
-                                   replace_table)
+from marquee.sources.sinks import (export_report, read_stored, replace_days, replace_partitions,
+                                   replace_table, table_exists)
 from marquee.sources.snapshots import read_snapshot
 
 KPI_TABLES = {"chain": "film_total", "center": "film_center", "city": "film_city",
               "cinema": "film_cinema"}
 PRESALE_TABLES = {level: f"presale_{name}" for level, name in KPI_TABLES.items()}
 OPERATING_PARTITIONS = ["fetch_date", "op_date"]
-PRESALE_PARTITIONS = ["fetch_date", "presale_date"]
+PRESALE_PARTITIONS = ["fetch_date"]
 KPI_LOADS = "film_kpi_loads"
 ALL_LEVELS = ("level string, area string, film string, session bigint, people bigint, seats bigint, "
               "bo decimal(18,2), session_percent double, people_percent double, seats_percent double, "
@@ -55,13 +55,7 @@ class Store:
         return read_stored(self.spark, self.path(table))
 
     def exists(self, table: str) -> bool:
-        try:
-            self.read(table).schema
-            return True
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return False
+        return table_exists(self.spark, self.path(table))
 
 
 def pinned_snapshot(screenings: DataFrame, fetch_date: dt.date) -> DataFrame:
@@ -186,29 +180,35 @@ def presale_refresh(screenings: DataFrame, cinemas: DataFrame, aliases: DataFram
 
 def watchlist_refresh(screenings: DataFrame, cinemas: DataFrame, aliases: DataFrame,
                       watchlist: DataFrame, store: Store, as_of: dt.date | None = None,
-                      snapshot: DataFrame | None = None, log: bool = True) -> DataFrame:
+                      snapshot: DataFrame | None = None, days: int = KPI_HORIZON_DAYS,
+                      log: bool = True) -> DataFrame:
     """Count in-band watch-list sessions and list out-of-band ones from L's newest snapshot.
 
-    Both tables replace the slice ``fetch_date = L``; exceptions are
-    partitioned by business day so the small hours of a calendar day stay with
-    the day that scheduled them.
+    Both tables replace the business days from L to L + ``days``, whatever fetch date stored them.
+    Sessions inside the time band have the same calendar and business day; exceptions in the small
+    hours stay with the day that scheduled them. Returns the stored counts that come from L.
     """
     as_of = as_of or sessions.latest_fetch_date(screenings)
     snapshot = snapshot if snapshot is not None else pinned_snapshot(screenings, as_of)
-    rows = _in_days(snapshot, as_of, as_of + dt.timedelta(days=KPI_HORIZON_DAYS))
-    static = {"fetch_date": as_of}
-    counts = compliance.watchlist_counts(rows, watchlist, aliases, cinemas)
-    replace_partitions(counts, store.path("red_film_data"), ["fetch_date"], static)
-    exceptions = compliance.watchlist_exceptions(rows, watchlist, aliases, cinemas,
-                                                 keep_business_day=True)
-    replace_partitions(exceptions, store.path("red_film_abnormal"),
-                       ["fetch_date", "business_day"], static)
+    rows = _in_days(snapshot, as_of, as_of + dt.timedelta(days=days))
+    counts = replace_watchlist_days(rows, watchlist, aliases, cinemas, store,
+                                    [as_of + dt.timedelta(days=n) for n in range(days + 1)])
     if log:
         _log_load(snapshot, store, as_of)
     return store.read("red_film_data").where(F.col("fetch_date") == F.lit(as_of)).select(
         *counts.columns)
 
 
+def replace_watchlist_days(rows: DataFrame, watchlist: DataFrame, aliases: DataFrame, cinemas: DataFrame,
+                           store: Store, days: list[dt.date]) -> DataFrame:
+    """Replace ``days`` in both watch-list tables with what ``rows`` has of them; return the counts."""
+    counts = compliance.watchlist_counts(rows, watchlist, aliases, cinemas)
+    replace_days(counts, store.path("red_film_data"), "op_date", days)
+    exceptions = compliance.watchlist_exceptions(rows, watchlist, aliases, cinemas, keep_business_day=True)
+    replace_days(exceptions, store.path("red_film_abnormal"), "business_day", days)
+    return counts
+
+
 def status_refresh(screenings: DataFrame, cinemas: DataFrame, aliases: DataFrame,
                    store: Store, as_of: dt.date | None = None) -> DataFrame:
     """Full reload of status counts and unscheduled pairs for the next 16 business days."""
@@ -235,8 +235,8 @@ def competitor_price_refresh(price_pages: DataFrame, cinemas: DataFrame,
     pairs = competitors.comparison_pairs(cinemas, competitor_list, merged_sites)
     prices = competitors.competitor_prices(
         pairs, competitors.price_feed_flatten(price_pages, pull), pull)
-    replace_table(prices, store.path("maoyan_presale_price"))
-    return store.read("maoyan_presale_price").select(*competitors.PRICE_COLUMNS)
+    replace_table(prices, store.path("competitor_prices"))
+    return store.read("competitor_prices").select(*competitors.PRICE_COLUMNS)
 
 
 def top_film_gap_report(screenings: DataFrame, cinemas: DataFrame, suspended: DataFrame,
@@ -254,7 +254,7 @@ def close_day(screenings: DataFrame, cinemas: DataFrame, aliases: DataFrame,
     """Restate yesterday's business day D = L - 1 from D's newest snapshot.
 
     Replaces op_date D in the KPI tables and session detail, the presale rows
-    of fetch date D, and the watch-list slice of D; logs the load last.
+    of fetch date D, and day D of the watch-list tables; logs the load last.
     Nothing is written when D has no snapshot.
     """
     as_of = as_of or sessions.latest_fetch_date(screenings)
@@ -268,7 +268,7 @@ def close_day(screenings: DataFrame, cinemas: DataFrame, aliases: DataFrame,
     replace_partitions(kpis.session_detail(rows, cinemas, aliases), store.path("session_detail"),
                        OPERATING_PARTITIONS, static)
     presale_refresh(screenings, cinemas, aliases, store, day, snapshot, log=False)
-    watchlist_refresh(screenings, cinemas, aliases, watchlist, store, day, snapshot, log=False)
+    watchlist_refresh(screenings, cinemas, aliases, watchlist, store, day, snapshot, days=0, log=False)
     for table in [*KPI_TABLES.values(), "session_detail"]:
         _drop_forecasts_of(store, table, day)
     _log_load(snapshot, store, day, kpis_loaded=True)
@@ -302,6 +302,24 @@ def report_replication(primary: Store, replica: Store, as_of: dt.date) -> DataFr
     return replica.read(KPI_TABLES["cinema"]).where(F.col("fetch_date") == F.lit(as_of)).select(*cols)
 
 
+def closed_day_replication(primary: Store, replica: Store, as_of: dt.date) -> DataFrame | None:
+    """Copy the closed cinema KPIs of D = L - 1 to a second store; return the rows copied.
+
+    They take the place of everything the second store holds for that business day, whichever load
+    copied it; its other days stay. Nothing is copied if the first store has no load of D.
+    """
+    day = as_of - dt.timedelta(days=1)
+    table = KPI_TABLES["cinema"]
+    if not primary.exists(KPI_LOADS) or primary.read(KPI_LOADS).where(F.col("fetch_date") == F.lit(day)).isEmpty():
+        return None
+    closed = (F.col("fetch_date") == F.lit(day)) & (F.col("op_date") == F.lit(day))
+    replace_partitions(primary.read(table).where(closed), replica.path(table), OPERATING_PARTITIONS,
+                       {"fetch_date": day, "op_date": day})
+    _drop_forecasts_of(replica, table, day)
+    cols = ["source_cinema", "cinema", "city", "film_center", *KPI_COLUMNS, "op_date", "fetch_date"]
+    return replica.read(table).where(closed).select(*cols)
+
+
 def load_reconciliation(screenings: DataFrame, cinemas: DataFrame, store: Store) -> DataFrame:
     """Landed rows per fetch date and fate; rows without a title or a known cinema are stored in
     ``unplaced_rows`` for follow-up."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marquee.operators import (competitors, compliance, coverage, forecast, kpis, planning,
                                presale, reports, sessions, titles)
-from marquee.plans import jobs
+from marquee.plans import jobs, replication
 from marquee.schemas import SCREENING_COLUMNS
 from marquee.session import new_work_dir
 from marquee.sources import sinks
@@ -133,11 +133,12 @@ def apply_aliases(spark: SparkSession, root: str) -> DataFrame:
     return titles.apply_aliases(_t(spark, root, "screenings"), _t(spark, root, "title_aliases"))
 
 
-# --- coverage ------------------------------------------------------------------
+def alias_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Titles that look like spelling variants of another, proposed for the alias table."""
+    return titles.alias_candidates(_t(spark, root, "screenings"))
 
-def _latest_day(spark: SparkSession, root: str):
-    return sessions.latest_fetch_date(_t(spark, root, "screenings"))
 
+# --- coverage ------------------------------------------------------------------
 
 def status_counts(spark: SparkSession, root: str) -> DataFrame:
     """Open, planned and approved counts per business day, cinema and film, next 16 days."""
@@ -170,6 +171,12 @@ def top_film_gaps(spark: SparkSession, root: str) -> DataFrame:
                                   _t(spark, root, "title_aliases"))
 
 
+def gap_slots(spark: SparkSession, root: str) -> DataFrame:
+    """Hall times still free for a top film at the cinemas that miss it."""
+    return coverage.gap_slots(_t(spark, root, "screenings"), _t(spark, root, "cinemas"),
+                              _t(spark, root, "suspended_cinemas"), _t(spark, root, "title_aliases"))
+
+
 # --- compliance ------------------------------------------------------------------
 
 def _watch_args(spark: SparkSession, root: str, days: Days = None):
@@ -333,10 +340,25 @@ def priced_titles(spark: SparkSession, root: str, cinema_code: str = "70000000",
     return competitors.priced_titles(competitor_prices(spark, root), cinema_code, show_date)
 
 
+def _all_pages(spark: SparkSession, root: str) -> DataFrame:
+    return _t(spark, root, "price_history").unionByName(_t(spark, root, "price_pages"))
+
+
 def price_trend(spark: SparkSession, root: str) -> DataFrame:
     """Own and competitor prices per title and show date across all pulls of the feed."""
-    pages = _t(spark, root, "price_history").unionByName(_t(spark, root, "price_pages"))
-    return competitors.price_trend(comparison_pairs(spark, root), pages)
+    return competitors.price_trend(comparison_pairs(spark, root), _all_pages(spark, root))
+
+
+def price_position(spark: SparkSession, root: str) -> DataFrame:
+    """Each cinema's average price against the cheapest competitor price known at its snapshot."""
+    return competitors.price_position(_t(spark, root, "screenings"), _t(spark, root, "cinemas"),
+                                      _t(spark, root, "title_aliases"), comparison_pairs(spark, root),
+                                      _all_pages(spark, root))
+
+
+def local_markets(spark: SparkSession, root: str) -> DataFrame:
+    """Own and competing cinemas of each city, grouped by whom they compete with."""
+    return competitors.local_markets(comparison_pairs(spark, root), _t(spark, root, "cinemas"))
 
 
 def market_share(spark: SparkSession, root: str) -> DataFrame:
@@ -517,6 +539,29 @@ def report_replication(spark: SparkSession, root: str) -> DataFrame:
     return jobs.report_replication(primary, _store(spark, "replica"), as_of)
 
 
+def closed_day_replication(spark: SparkSession, root: str) -> DataFrame:
+    """Copy yesterday's KPIs to a second store while the day runs, and again once it is closed."""
+    screenings = _t(spark, root, "screenings")
+    args = (_t(spark, root, "cinemas"), _t(spark, root, "title_aliases"))
+    as_of = sessions.latest_fetch_date(screenings)
+    day = as_of - dt.timedelta(days=1)
+    primary, replica = _store(spark, "primary"), _store(spark, "replica")
+    first = screenings.where(F.col("fetch_date") == F.lit(day)).agg(F.min("snapshot_ts")).first()[0]
+    if first is not None:
+        early = sessions.with_business_date(sessions.snapshot_rows(screenings, day, first)).checkpoint()
+        for snapshot in (early, jobs.pinned_snapshot(screenings, day)):
+            jobs.intraday_kpi_refresh(screenings, *args, primary, day, snapshot)
+            copied = jobs.closed_day_replication(primary, replica, as_of)
+        return copied
+    return film_kpis_cinema(spark, root).limit(0)
+
+
+def kpi_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """What each snapshot changed in the cinema KPIs, as sent to a second store."""
+    return replication.send_changes(_t(spark, root, "screenings"), _t(spark, root, "cinemas"),
+                                    _t(spark, root, "title_aliases"), _store(spark, "changes"))
+
+
 def append_table(spark: SparkSession, root: str,
                  days: tuple[dt.date, ...] = (dt.date(2025, 3, 30), dt.date(2025, 3, 31))) -> DataFrame:
     """Append two days of city KPIs to an empty table, one slice after the other."""

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
@@ -63,6 +64,21 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
     _keep_schema(df, path, static)
 
 
+def replace_days(df: DataFrame, path: str, column: str, days: list[dt.date]) -> None:
+    """Replace the rows of ``days`` in the table at ``path``, which is partitioned by ``column``.
+
+    ``df`` holds rows of those days only; a stored day for which it has none is cleared.
+    """
+    stored = set()
+    if table_exists(df.sparkSession, path):
+        stored = {r[0] for r in read_stored(df.sparkSession, path).where(F.col(column).isin(days))
+                  .select(column).distinct().collect()}
+    replace_partitions(df, path, [column])
+    if stored:
+        for day in stored - {r[0] for r in df.select(column).distinct().collect()}:
+            replace_partitions(df.limit(0), path, [column], {column: day})
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append rows; existing rows are never touched."""
     writer = df.write.mode("append")
@@ -88,6 +104,17 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(columns).option("basePath", path).parquet(path)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a report table was ever written at ``path``, with or without rows."""
+    try:
+        read_stored(spark, path).schema
+        return True
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def export_report(df: DataFrame, path: str, labels: dict[str, str] | None = None,
                   fmt: str = "csv") -> None:
     """Write a report to a new folder with display headers and ISO dates, as CSV or JSON."""

@@ -19,10 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee.constants import KPI_HORIZON_DAYS
 from marquee.operators import compliance, coverage, kpis, presale, sessions
-from marquee.plans.jobs import PRESALE_TABLES, Store
-from marquee.sources.sinks import replace_table
-from marquee.streaming.refresh import (log_loads, logged_loads, replace_days, stage_batch,
-                                       start_refresh)
+from marquee.plans.jobs import PRESALE_TABLES, Store, replace_watchlist_days
+from marquee.sources.sinks import replace_days, replace_table
+from marquee.streaming.refresh import log_loads, logged_loads, stage_batch, start_refresh
 
 LOG_TABLE = "report_loads"
 STAGED_TABLE = "staged_report_snapshots"
@@ -62,7 +61,7 @@ def apply_reports(batch: DataFrame, cinemas: DataFrame, aliases: DataFrame, watc
 
     measures = kpis.cinema_measures(presale.presale_sessions(rows), aliases, kpis.PRESALE_DAYS).checkpoint()
     for level, table in PRESALE_TABLES.items():
-        replace_days(kpis.level_kpis(measures, cinemas, level, kpis.PRESALE_DAYS), store, table,
+        replace_days(kpis.level_kpis(measures, cinemas, level, kpis.PRESALE_DAYS), store.path(table),
                      "fetch_date", days)
 
     last = governed_days(days, loaded)
@@ -72,11 +71,7 @@ def apply_reports(batch: DataFrame, cinemas: DataFrame, aliases: DataFrame, watc
                                .where(F.col("op_date").between(F.col("fetch_date"), F.col("last_day"))))
     restated = [first + dt.timedelta(days=n) for first, end in last.items()
                 for n in range((end - first).days + 1)]
-    # sessions inside the time band have the same calendar and business day
-    counts = compliance.watchlist_counts(governed, watchlist, aliases, cinemas)
-    replace_days(counts, store, "red_film_data", "op_date", restated)
-    exceptions = compliance.watchlist_exceptions(governed, watchlist, aliases, cinemas, keep_business_day=True)
-    replace_days(exceptions, store, "red_film_abnormal", "business_day", restated)
+    replace_watchlist_days(governed, watchlist, aliases, cinemas, store, restated)
 
     newest = max(loaded)
     if newest in days:

@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("screenings", "cinemas", "competitors", "merged_sites", "price_pages", "watchlist",
+TABLES = ("screenings", "cinemas", "competitors", "merged_sites", "price_pages", "price_history", "watchlist",
           "title_aliases", "suspended_cinemas", "user_grants", "forecasts")
 
 

@@ -29,10 +29,12 @@ CASES = {
     "film_kpis_cinema": R.FILM_KPIS_CINEMA,
     "film_kpis_city": R.FILM_KPIS_CITY,
     "forecast_report": R.FORECAST_REPORT,
+    "gap_slots": R.GAP_SLOTS,
     "horizon_filter": R.HORIZON_FILTER,
     "last_refresh": R.LAST_REFRESH,
     "latest_snapshots": R.LATEST_SNAPSHOTS,
     "listed_areas": R.LISTED_AREAS,
+    "local_markets": R.LOCAL_MARKETS,
     "merged_site_expansion": R.MERGED_SITE_EXPANSION,
     "order_by_area": R.ORDER_BY_AREA,
     "presale_calendar": R.PRESALE_CALENDAR,
@@ -43,6 +45,7 @@ CASES = {
     "presale_kpis_city": R.PRESALE_KPIS_CITY,
     "presale_sessions": R.PRESALE_SESSIONS,
     "presale_trend": R.PRESALE_TREND,
+    "price_position": R.PRICE_POSITION,
     "price_feed_flatten": R.PRICE_FEED_FLATTEN,
     "price_search": R.PRICE_SEARCH,
     "priced_titles": R.PRICED_TITLES,
