@@ -1,10 +1,10 @@
 """Exact similarity self-join of texts on the Jaccard similarity of their word shingles.
 
 Two sets that are similar enough differ in few shingles. When the space of hashes is cut into more
-parts than that, the sets agree on a whole part. So texts that agree on no part need no
-comparison, however common their passages are. Groups of texts that share parts are then searched
-by T-occurrence with DivideSkip: the lists of a text's rarest shingles are merged for candidates,
-and its other shingles are only probed in those.
+parts than that, the sets agree on a whole part. Small sets share one of their rarest shingles
+instead. So texts that agree on neither need no comparison, however common their passages are.
+Groups of texts that share such keys are then searched: the lists of a text's rarest shingles give
+candidates, and its other shingles are only looked up in those.
 """
 
 from __future__ import annotations
@@ -22,8 +22,11 @@ from marquee.llm.components import connected_components
 from marquee.llm.tables import pinned, small
 from marquee.llm.text_arrays import mix, shingles, slices, split_words
 
-# Sets of up to SHORT shingles are matched by single shingles, larger ones than LONG by parts.
-SHORT, LONG = 100, 80
+# Sets of more than LONG shingles are matched by parts, and those that may be similar to smaller ones
+# by single shingles.
+LONG = 80
+# Shingles compared in one task at a time, at most twice as many.
+BLOCK = 1_500_000
 
 
 def required_overlap(a: np.ndarray | int, b: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -42,11 +45,19 @@ def _set_key(found: np.ndarray) -> int:
     return int(mix(np.array([mix(found).sum(dtype=np.uint64)]) + np.uint64(len(found)))[0])
 
 
-def _signatures(found: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of which two sets share at least one if they are similar enough."""
+def _is_small(count: int, percent: int) -> bool:
+    return count * percent <= LONG * 100
+
+
+def _signatures(found: np.ndarray, percent: int, often: np.ndarray) -> np.ndarray:
+    """Hashes of which two sets share at least one if they are similar enough.
+
+    ``often`` orders shingles by the frequency of their leading bits, the rarest first.
+    """
     count, keys = len(found), []
-    if count <= SHORT:
-        keys.append(found[:count + 1 - -(-percent * count // 100)])
+    if _is_small(count, percent):
+        rarest = np.argsort(often[found >> np.uint64(48)], kind="stable")
+        keys.append(found[rarest[:count + 1 - -(-percent * count // 100)]])
     if count > LONG:
         spread = mix(found)
         ratio = math.log(100 / percent)
@@ -118,17 +129,36 @@ def _similar(sets: list[np.ndarray], keys: np.ndarray, percent: int) -> tuple[li
     return a, b
 
 
-def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, block: int = 10_000) -> DataFrame:
+def _frequencies(texts: DataFrame, shingle: int, percent: int) -> np.ndarray:
+    """How often small sets have shingles with the same leading 16 bits, in powers of two."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << 16, np.int64)
+        for batch in batches:
+            for part in slices(batch):
+                small_sets = [s >> np.uint64(48) for s in _sets(part, shingle) if _is_small(len(s), percent)]
+                if small_sets:
+                    total += np.bincount(np.concatenate(small_sets).astype(np.int64), minlength=1 << 16)
+        bits = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(bits), pa.array(total[bits])], ["bits", "n"])
+
+    often = np.zeros(1 << 16, np.uint8)
+    for bits, n in texts.mapInArrow(count, "bits long, n long").groupBy("bits").agg(F.sum("n")).collect():
+        often[bits] = n.bit_length()
+    return often
+
+
+def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, block: int = BLOCK) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id.
 
     Texts are sets of runs of ``shingle`` lower-cased words, and a shorter text has its whole
     word sequence. Two texts link if 100 * common >= ``percent`` * united shingles. component_id
     is the smallest doc_id reachable by links. Texts without words, or null, have no shingles and
-    link with nothing. Groups of more than ``block`` texts are compared block by block. Repeated
+    link with nothing. Groups of more than ``block`` shingles are compared block by block. Repeated
     doc_ids are texts of their own with one id; a text whose doc_id is null is linked only to equal
     ones. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    often = _frequencies(texts, shingle, percent)
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,7 +167,7 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, block:
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array(np.array([_set_key(s) for s in sets], np.uint64).view(np.int64)),
-                     pa.array([_signatures(s, percent).view(np.int64) if len(s) else [] for s in sets],
+                     pa.array([_signatures(s, percent, often).view(np.int64) if len(s) else [] for s in sets],
                               pa.list_(pa.int64()))],
                     ["doc_id", "n_shingles", "set_key", "signatures"])
 
@@ -147,10 +177,17 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, block:
         .withColumn("b", F.min("a").over(Window.partitionBy("signature"))).where(F.col("a") != F.col("b"))
     groups = pinned(connected_components(shared))
 
-    members = groups.groupBy("component").agg(F.count("*").alias("members"))
-    buckets = F.lit(max(1, groups.count() // 4000))
-    large = F.col("members") > 1000
-    blocks = F.ceil(F.col("members") / block).cast("int")
+    documents = pinned(described.select("doc_id", "n_shingles", "set_key"))
+    distinct = documents.where(F.col("n_shingles") > 0).groupBy("set_key").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
+    members = pinned(groups.join(distinct, groups["node"] == distinct["set_key"]).groupBy("component")
+                     .agg(F.sum("n_shingles").alias("shingles")))
+    # small groups share tasks
+    least = block // 4
+    together = members.where(F.col("shingles") <= least).agg(F.sum("shingles")).first()[0] or 0
+    buckets = F.lit(together // least + 1)
+    large = F.col("shingles") > least
+    blocks = F.ceil(F.col("shingles") / block).cast("int")
     placed = groups.join(members, "component").select(
         F.col("node").alias("set_key"), F.when(large, F.col("component")).alias("component"),
         F.when(~large, F.pmod(F.xxhash64("component"), buckets)).alias("bucket"),
@@ -160,9 +197,8 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, block:
         "set_key", F.struct("component", "bucket", F.least("own", "other").alias("low"),
                             F.greatest("own", "other").alias("high")).alias("place"))
 
-    documents = pinned(described.select("doc_id", "n_shingles", "set_key"))
-    located = pinned(documents.where(F.col("n_shingles") > 0).groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-                     .join(placed, "set_key").groupBy("doc_id").agg(F.collect_list(F.struct("set_key", "place")).alias("places")))
+    located = pinned(distinct.join(placed, "set_key").groupBy("doc_id")
+                     .agg(F.collect_list(F.struct("set_key", "place")).alias("places")))
     place = located.schema["places"].dataType.elementType["place"].dataType
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
