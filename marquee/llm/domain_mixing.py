@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -56,20 +57,23 @@ def mixing_rates(members: DataFrame, targets: list[float], tolerance: float = 1e
                  steps: int = 60) -> DataFrame:
     """Add ``rate`` to rows with n_tokens and posteriors: how often a document should be seen.
 
-    Minimises the squared gaps between expected and target tokens of the domains, each over the
-    domain's present tokens, from a rate of 1 and with rates of 0 at least. In this scale a step
-    of 1 always descends. The total of the corpus stays. Targets are weights and need not add up
-    to 1; a domain without tokens can't be reached and is left out. Stops when no gap exceeds
-    ``tolerance`` of all tokens, or after ``steps``.
+    Minimises the squared gaps between expected and target tokens of the domains, from a rate of 1
+    and with rates of 0 at least. Steps are scaled by how much the domains overlap among documents
+    with a rate above 0, so one step closes all gaps unless rates reach 0. The total of the corpus
+    stays. Targets are weights and need not add up to 1; a domain without tokens can't be reached and
+    is left out. Stops when no gap exceeds ``tolerance`` of all tokens, or after ``steps``.
     """
     domains = range(len(targets))
 
-    def expected(rows: DataFrame) -> list[float]:
-        share = [F.sum(F.col("rate") * F.col("n_tokens") * F.col("posteriors")[k]) for k in domains]
-        return [x or 0.0 for x in rows.agg(*share).first()]
+    def expected(rows: DataFrame) -> tuple[list[float], np.ndarray]:
+        """Expected tokens of the domains, and those that each pair of domains shares."""
+        tokens = [F.col("n_tokens") * F.col("posteriors")[k] for k in domains]
+        both = [F.sum(F.when(F.col("rate") > 0, tokens[k] * F.col("posteriors")[j])) for k in domains for j in domains]
+        found = [x or 0.0 for x in rows.agg(*[F.sum(F.col("rate") * x) for x in tokens], *both).first()]
+        return found[:len(targets)], np.reshape(found[len(targets):], (len(targets), len(targets)))
 
     rows = pinned(members.withColumn("rate", F.lit(1.0)))
-    present = expected(rows)
+    present, shared = expected(rows)
     reachable = sum(t for t, now in zip(targets, present, strict=True) if now > 0)
     if not reachable:
         return rows
@@ -79,12 +83,12 @@ def mixing_rates(members: DataFrame, targets: list[float], tolerance: float = 1e
         gaps = [x - y for x, y in zip(now, wanted, strict=True)]
         if max(map(abs, gaps)) <= tolerance * total:
             break
-        change = reduce(lambda a, b: a + b, (F.col("posteriors")[k] * (gaps[k] / present[k])
-                                             for k in domains if present[k] > 0))
+        scaled = np.linalg.lstsq(shared, np.array(gaps), rcond=1e-9)[0]
+        change = reduce(lambda a, b: a + b, (F.col("posteriors")[k] * float(scaled[k]) for k in domains))
         rows = rows.withColumn("rate", F.greatest(F.col("rate") - change, F.lit(0.0)))
         if step % 10 == 0:
             rows = pinned(rows)
-        now = expected(rows)
+        now, shared = expected(rows)
     return rows
 
 

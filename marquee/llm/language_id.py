@@ -124,6 +124,8 @@ def build_model(counts: pd.DataFrame, order: int) -> LanguageModel:
     table = np.zeros((len(grams), len(languages)))
     np.add.at(table, (row, np.searchsorted(languages, counts["lang"])), counts["n"])
     levels = []
+    if not languages:
+        return LanguageModel([], [], [])
     for depth in range(order, -1, -1):
         levels.append((grams, table))
         grams, row = np.unique(grams & np.uint64((1 << 8 * depth) - 1), return_inverse=True)
@@ -154,7 +156,8 @@ def fit_languages(labelled: DataFrame, order: int = 3, texts_per_language: int =
     """Learn from columns text and lang. Rows without a text, a language or a letter are left out.
 
     The statistics come from about ``texts_per_language`` whole texts of each language, chosen by
-    a hash of the text; this bounds the model. ``order`` may be 1 to 6.
+    a hash of the text; this bounds the model. ``order`` may be 1 to 6. Without any usable row, the
+    model knows no language.
     """
     usable = labelled.select("text", "lang").where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -165,8 +168,6 @@ def fit_languages(labelled: DataFrame, order: int = 3, texts_per_language: int =
     counts = chosen.select("text", "lang").mapInArrow(
         lambda batches: _gram_counts(batches, order), "lang string, gram long, n long")
     found = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
-    if found.empty:
-        raise ValueError("no labelled text to learn a language from")
     return build_model(found, order)
 
 
@@ -176,12 +177,15 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     lang_pred is the language whose code for the whole text is shortest, the first by name among
     equals, and ``und`` with score 0 if the text is null or has no letter. score is the
     posterior of lang_pred when all languages are equally likely. bits_per_byte is the length of
-    its code over that of the text. Columns of these names are replaced. An empty table gives an
-    empty result.
+    its code over that of the text. If the model knows no language, all texts are ``und`` with
+    score 0. Columns of these names are replaced. An empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     added = ["lang_pred", "score", "bits_per_byte"]
     rest = [c for c in docs.columns if c not in added]
+    if not model.languages:
+        return docs.select(*rest, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"),
+                           F.lit(0.0).alias("bits_per_byte"))
     source = docs.select(*rest, F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lang_pred"))
     schema = docs.select(*rest, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"),
                          F.lit(0.0).alias("bits_per_byte")).schema

@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.tables import pinned, small
 from marquee.llm.text_arrays import BASE, BYTE_CODE, mix, slices, text_bytes
 
 LENGTH, REACH = 200, 128
@@ -164,7 +165,8 @@ def _edges(table: pa.Table) -> pa.Table:
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
-    """Byte spans (text_id, start, stop) covered by repeated strings; they may overlap.
+    """Byte spans (text_id, start, stop) covered by repeated strings; they may overlap, and the last
+    one of a text may reach past its end.
 
     ``texts`` has text_id and text. Every string that ``LENGTH`` bytes long starts at two places
     or more, in one text or several, is covered at all of them.
@@ -180,12 +182,13 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     whole = F.coalesce(F.col("before") == F.col("hull"), F.lit(False)) \
         | F.coalesce(F.col("after") == F.col("hull"), F.lit(False))
     asked = F.col("mixed") & F.coalesce(F.col("before") != F.col("hull"), F.lit(True))
-    marks = ranked.groupBy("text_id").agg(
+    marks = pinned(ranked.groupBy("text_id").agg(
         F.collect_list(F.when(whole, F.col("at"))).alias("whole"),
-        F.collect_list(F.when(asked, F.when(F.col("crowded"), -1 - F.col("at")).otherwise(F.col("at")))).alias("asked"))
-    marked = texts.join(marks.hint("shuffle_merge"), "text_id")
+        F.collect_list(F.when(asked, F.when(F.col("crowded"), -1 - F.col("at")).otherwise(F.col("at")))).alias("asked")))
+    # Only texts at the edge of a repeated passage are needed again.
+    marked = texts.join(small(marks.where(F.size("asked") > 0).select("text_id", "asked")), "text_id")
     buckets = max(1, texts.count() // 2000)
-    # Anchors of crowded cores are negative in the one list, so both uses of it share a shuffle.
+    # Anchors of crowded cores are negative in the one list.
     few, many = F.filter("asked", lambda at: at >= 0), F.transform(F.filter("asked", lambda at: at < 0), lambda at: -1 - at)
     edges = marked.where(F.size(few) > 0).select("text_id", "text", few.alias("asked")) \
         .mapInArrow(_contexts, "text_id long, at int, left int, right int, core long, around binary") \
@@ -197,10 +200,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     crowded = strings.join(again, "string", "left_semi").groupBy("text_id", "at").agg(
         F.max("back").alias("most"), F.min("back").alias("least")) \
         .select("text_id", (F.col("at") - F.col("most")).alias("start"), (F.col("at") - F.col("least") + LENGTH).alias("stop"))
-    size = F.octet_length("text")
-    inner = marked.select("text_id", size.alias("size"), F.explode("whole").alias("at")).select(
-        "text_id", F.greatest(F.col("at") - REACH + 1, F.lit(0)).alias("start"),
-        F.least(F.col("at") + LENGTH, "size").alias("stop"))
+    inner = marks.select("text_id", F.explode("whole").alias("at")).select(
+        "text_id", F.greatest(F.col("at") - REACH + 1, F.lit(0)).alias("start"), (F.col("at") + LENGTH).alias("stop"))
     return inner.unionByName(edges).unionByName(crowded)
 
 
@@ -229,7 +230,7 @@ def remove_repeated_strings(docs: DataFrame, carried: Sequence[str] = ("doc_id",
                     if spans[i].is_valid and len(spans[i].values):
                         edge = np.zeros(len(whole) + 1, np.int32)
                         np.add.at(edge, spans[i].values.field("start").to_numpy(), 1)
-                        np.add.at(edge, spans[i].values.field("stop").to_numpy(), -1)
+                        np.add.at(edge, np.minimum(spans[i].values.field("stop").to_numpy(), len(whole)), -1)
                         gone = np.cumsum(edge[:-1]) > 0
                         removed[i] = gone.sum()
                         runs[i] = gone[0] + (gone[1:] & ~gone[:-1]).sum()
