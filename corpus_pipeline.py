@@ -3,6 +3,10 @@
 ``STAGES`` names the stages in order. Each takes (spark, docs, root) and returns the next
 documents; ``root`` is the folder of the tables. ``run`` applies all of them, writing every result
 to the shared work folder, so a lost executor never costs more than one stage.
+
+The documents need the columns doc_id, text and lang; all others pass through unchanged, whatever
+their names, but for n_chars, which follows the text where it is cut. A null text has no letters, so
+the first stage drops it. An empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -25,11 +29,16 @@ from marquee.session import checkpoint_root
 MOST_BITS_PER_BYTE = 6.0
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """The documents with all their columns in one, ``row``, so that no name can clash."""
+    return docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without a letter, and those that no language explains."""
-    found = identify_language(docs, fit_languages(docs))
+    found = identify_language(_packed(docs), fit_languages(docs))
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("bits_per_byte") <= MOST_BITS_PER_BYTE)
-    return found.where(known).select(*docs.columns)
+    return found.where(known).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -47,25 +56,33 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut long repeated strings out of the texts; drop documents of which nothing is left."""
-    rest = [c for c in docs.columns if c not in ("text", "n_chars")]
-    cut = remove_repeated_strings(docs, rest).where((F.col("n_removed") == 0) | (F.trim("kept_text") != ""))
-    return cut.withColumn("text", F.col("kept_text")) \
-        .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    rest = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "doc_id", "text")
+    cut = remove_repeated_strings(rest, ["row"]).where((F.col("n_removed") == 0) | (F.trim("kept_text") != ""))
+    new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
+    return cut.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a ten-word phrase of a benchmark item."""
     found = decontaminate(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
     leaks = pinned(found.where("contaminated").select("text_key").distinct())
-    return docs.withColumn("text_key", F.xxhash64("text")).join(small(leaks), "text_key", "left_anti") \
-        .select(*docs.columns)
+    return _packed(docs).withColumn("text_key", F.xxhash64("text")).join(small(leaks), "text_key", "left_anti") \
+        .select("row.*")
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Add to each document its rate: how often training should see it for the wanted mix."""
+    """Add to each document its rate: how often training should see it for the wanted mix.
+
+    The new column is called mix_rate if the documents have a rate already.
+    """
     labels = labelled_domains(spark.read.parquet(f"{root}/labels.parquet"))
     rates = mix_to_targets(docs, labels, DOMAIN_TARGETS).groupBy("doc_id").agg(F.avg("rate").alias("rate"))
-    return docs.join(rates, docs["doc_id"].eqNullSafe(rates["doc_id"])).drop(rates["doc_id"]).where("rate > 0")
+    name = "rate"
+    while name in docs.columns:
+        name = f"mix_{name}"
+    packed = _packed(docs)
+    return packed.join(rates, packed["doc_id"].eqNullSafe(rates["doc_id"])).where("rate > 0") \
+        .select("row.*", F.col("rate").alias(name))
 
 
 STAGES = [
