@@ -31,7 +31,9 @@ from marquee.llm.text_arrays import BASE, BYTE_CODE, mix, slices, text_bytes
 LENGTH, REACH = 200, 128
 CORE = LENGTH - REACH + 1
 WIDTH = LENGTH + REACH - 1
-MANY = 10_000
+# Comparing an anchor in a task takes 2.6 KB of its memory; counting its strings takes ten times the
+# disk. So only cores with more anchors than a task can hold are counted.
+MANY = 50_000
 _INVERSE = pow(int(BASE), -1, 2**64)
 
 
