@@ -10,8 +10,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marquee.operators import (competitors, compliance, coverage, forecast, kpis, planning,
-                               presale, reports, sessions, titles)
+from marquee.operators import (breaks, coherence, competitors, compliance, coverage, forecast, kpis,
+                               planning, presale, reach, reports, sessions, tag_sets, titles)
 from marquee.plans import jobs, replication
 from marquee.schemas import SCREENING_COLUMNS
 from marquee.session import new_work_dir
@@ -647,6 +647,34 @@ def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
                                       _t(spark, root, "cinemas"), _t(spark, root, "title_aliases"))
 
 
+def coherent_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Stored forecasts adjusted so that cinemas, cities, centres and the chain add up."""
+    forecasts = _t(spark, root, "forecasts")
+    first, last = forecasts.agg(F.min("predict_date"), F.max("predict_date")).first()
+    week = dt.timedelta(days=7)
+    days = (first - week, last - week) if first else None
+    levels = kpis.film_kpis_all_levels(_governing(spark, root, days), _t(spark, root, "cinemas"),
+                                       _t(spark, root, "title_aliases"))
+    return coherence.coherent_forecasts(forecasts, levels)
+
+
+def rare_tag_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Unusual combinations of format and language tags per screen format."""
+    return tag_sets.rare_tag_sets(_governing(spark, root))
+
+
+def city_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Different films and halls of each city over 7 and 28 days, from stored daily summaries."""
+    store = _store(spark, "reach")
+    sinks.replace_table(reach.daily_sketches(session_detail(spark, root)), store.path("city_days"))
+    return reach.city_reach(store.read("city_days"))
+
+
+def film_trend_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a film's share of the chain's admissions shifted to a new level."""
+    return breaks.film_trend_breaks(film_kpis_chain(spark, root), _t(spark, root, "screenings").select("fetch_date"))
+
+
 def presale_kpis_all_levels(spark: SparkSession, root: str) -> DataFrame:
     """All four presale KPI levels from one pass over the presale sessions."""
     return presale.presale_kpis_all_levels(_t(spark, root, "screenings"),
