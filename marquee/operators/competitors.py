@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marquee.constants import RELATION_COMPETITOR, RELATION_OWN
 from marquee.functions import calendar_date, r2, safe_div
@@ -39,8 +40,31 @@ def dedupe(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 
 
 def read_price_pages(spark, path: str) -> DataFrame:
-    """Landed price-feed pages (JSON lines, one page per line) with the declared nested schema."""
-    return spark.read.schema(PRICE_PAGE).json(path)
+    """Landed price-feed pages (JSON lines, one page per line) with the declared nested schema.
+
+    ``unreadable`` holds the text of lines that are no such page; their fetch date is taken from the
+    text if it is there.
+    """
+    pages = spark.read.schema(StructType([*PRICE_PAGE.fields, StructField("unreadable", StringType())])) \
+        .option("columnNameOfCorruptRecord", "unreadable").json(path)
+    named = F.regexp_extract("unreadable", r'"fetch_date"\s*:\s*"(\d{4}-\d{2}-\d{2})', 1)
+    return pages.withColumn("fetch_date", F.coalesce("fetch_date", F.try_to_date(F.nullif(named, F.lit("")))))
+
+
+def page_counts(pages: DataFrame) -> DataFrame:
+    """Per pull of ``pages``: pages received and repeated, page numbers without a valid page, and the
+    screenings listed on its different valid pages, in all and without a price."""
+    copies = pages.groupBy(*pages.columns).agg(F.count(F.lit(1)).alias("n"))
+    valid = F.coalesce((F.col("status") == 1) & F.col("data").isNotNull(), F.lit(False))
+    listed = F.when(valid, F.filter("data", lambda row: row.isNotNull()))
+    per_page = copies.select("fetch_date", "page", "n", valid.alias("valid"), listed.alias("listed")) \
+        .groupBy("fetch_date", "page").agg(
+            F.sum("n").alias("received"), F.count(F.lit(1)).alias("different"), F.max("valid").alias("valid"),
+            F.coalesce(F.sum(F.array_size("listed")), F.lit(0)).cast("bigint").alias("listings"),
+            F.coalesce(F.sum(F.array_size(F.filter("listed", lambda row: row["price"].isNull()))), F.lit(0)).cast("bigint").alias("unpriced"))
+    return per_page.groupBy("fetch_date").agg(
+        F.sum("received").alias("received"), F.sum(F.col("received") - F.col("different")).alias("repeated"),
+        F.count_if(~F.col("valid")).alias("failed"), F.sum("listings").alias("listings"), F.sum("unpriced").alias("unpriced"))
 
 
 def latest_pull_date(price_pages: DataFrame):

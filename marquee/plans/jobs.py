@@ -239,6 +239,22 @@ def competitor_price_refresh(price_pages: DataFrame, cinemas: DataFrame,
     return store.read("competitor_prices").select(*competitors.PRICE_COLUMNS)
 
 
+def price_feed_intake(spark: SparkSession, landing: str, cinemas: DataFrame, competitor_list: DataFrame,
+                      merged_sites: DataFrame, store: Store) -> DataFrame:
+    """Take in the price pages landed in ``landing`` and account for every pull.
+
+    Failed and unreadable pages are stored apart with their pull, in ``failed_price_pages``; the price
+    table is reloaded from the latest pull. Returns the counts of each pull.
+    """
+    landed = competitors.read_price_pages(spark, landing).checkpoint()
+    readable = landed.where(F.col("unreadable").isNull()).drop("unreadable")
+    failed = landed.where(F.col("unreadable").isNotNull() | F.col("data").isNull() | F.col("status").isNull()
+                          | (F.col("status") != 1))
+    replace_table(failed.select("fetch_date", "page", "status", "unreadable"), store.path("failed_price_pages"))
+    competitor_price_refresh(readable, cinemas, competitor_list, merged_sites, store)
+    return competitors.page_counts(readable)
+
+
 def top_film_gap_report(screenings: DataFrame, cinemas: DataFrame, suspended: DataFrame,
                         aliases: DataFrame, export_path: str,
                         as_of: dt.date | None = None) -> DataFrame:
