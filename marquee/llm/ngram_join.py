@@ -1,20 +1,19 @@
 """Exact similarity self-join of texts on the Jaccard similarity of their word shingles.
 
-Two sets that are similar enough differ in few shingles. When the space of hashes is cut into more
-parts than that, the sets agree on a whole part. Small sets share one of their rarest shingles
-instead. So texts that agree on neither need no comparison, however common their passages are.
-Groups of texts that share such keys are then searched: the lists of a text's rarest shingles give
-candidates, and its other shingles are only looked up in those.
+Two sets that are similar enough differ in few shingles, so they share one of their rarest, however
+common their passages are. How many texts hold a shingle is counted over all texts. A text with too
+many shingles of its own is similar to none and needs no comparison. Groups of texts that share rare
+shingles are then searched: the lists of a text's rarest shingles give candidates, and its other
+shingles are only looked up in those.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,9 +21,8 @@ from marquee.llm.components import connected_components
 from marquee.llm.tables import pinned, small
 from marquee.llm.text_arrays import mix, shingles, slices, split_words
 
-# Sets of more than LONG shingles are matched by parts, and those that may be similar to smaller ones
-# by single shingles.
-LONG = 80
+# Text whose shingles are counted and looked up together in one task.
+CHUNK_BYTES = 12 << 20
 # Shingles compared in one task at a time, at most twice as many.
 BLOCK = 1_500_000
 
@@ -45,30 +43,75 @@ def _set_key(found: np.ndarray) -> int:
     return int(mix(np.array([mix(found).sum(dtype=np.uint64)]) + np.uint64(len(found)))[0])
 
 
-def _is_small(count: int, percent: int) -> bool:
-    return count * percent <= LONG * 100
+def _chunk_sets(table: pa.Table, size: int) -> list[np.ndarray]:
+    return [found for batch in table.to_batches() for part in slices(batch) for found in _sets(part, size)]
 
 
-def _signatures(found: np.ndarray, percent: int, often: np.ndarray) -> np.ndarray:
-    """Hashes of which two sets share at least one if they are similar enough.
+def _codes(sets: list[np.ndarray]) -> np.ndarray:
+    """The leading 40 bits of all shingles; enough for counts, which two shingles may share."""
+    return np.concatenate([np.zeros(0, np.uint64), *sets]) >> np.uint64(24)
 
-    ``often`` orders shingles by the frequency of their leading bits, the rarest first.
+
+def _squeeze(values: np.ndarray) -> bytes:
+    """Ascending numbers as the bytes of their steps, the lowest bytes of all steps first."""
+    steps = np.diff(values, prepend=np.uint64(0))
+    return pa.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes(), "zstd", asbytes=True)
+
+
+def _open(value: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(value, 8 * count, "zstd", asbytes=True), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _describe(texts: DataFrame, shingle: int, percent: int, chunk_bytes: int) -> DataFrame:
+    """Per text: doc_id, n_shingles, set_key and signatures.
+
+    Signatures are shingles of which two sets share at least one if they are similar enough: the
+    rarest ones of each set, without those that no other set has. Texts are dealt to chunks, and the
+    shingles of a chunk to ranges. Each range adds up its counts and sends them back to the chunks.
     """
-    count, keys = len(found), []
-    if _is_small(count, percent):
-        rarest = np.argsort(often[found >> np.uint64(48)], kind="stable")
-        keys.append(found[rarest[:count + 1 - -(-percent * count // 100)]])
-    if count > LONG:
-        spread = mix(found)
-        ratio = math.log(100 / percent)
-        own = int(math.log(count) / ratio)
-        for level in (own, own + 1):
-            largest = math.exp((level + 1) * ratio) + 1
-            parts = int(2 * largest * (100 - percent) / (100 + percent)) + 1
-            part = ((found >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-            start = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-            keys.append(mix(np.add.reduceat(spread, start) + mix(part[start] + np.uint64(parts << 32))))
-    return np.concatenate(keys)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    count = 1 + size // chunk_bytes
+    dealt = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
+
+    def deal(table: pa.Table) -> pa.Table:
+        codes, held = np.unique(_codes(_chunk_sets(table, shingle)), return_counts=True)
+        place = codes * np.uint64(count) >> np.uint64(40)
+        ranges, first = np.unique(place, return_index=True)
+        parts = [slice(a, b) for a, b in zip(first, [*first[1:], len(codes)], strict=True)]
+        return pa.table({
+            "chunk": pa.array([table["chunk"][0].as_py()] * len(parts), pa.int64()),
+            "range": pa.array(ranges.astype(np.int64)), "n": pa.array([p.stop - p.start for p in parts], pa.int64()),
+            "codes": pa.array([_squeeze(codes[p]) for p in parts], pa.binary()),
+            "held": pa.array([held[p].astype(np.uint32).tobytes() for p in parts], pa.binary())})
+
+    def add_up(table: pa.Table) -> pa.Table:
+        sizes = table["n"].to_pylist()
+        codes = np.concatenate([_open(c, n) for c, n in zip(table["codes"].to_pylist(), sizes, strict=True)])
+        held = np.concatenate([np.frombuffer(h, np.uint32) for h in table["held"].to_pylist()])
+        kinds, at = np.unique(codes, return_inverse=True)
+        # Eighths of powers of two fit a byte; only a shingle that one text has gets 0.
+        often = np.minimum(8 * np.log2(np.bincount(at, held, len(kinds))), 255).astype(np.uint8)[at]
+        return pa.table({"chunk": table["chunk"], "range": table["range"], "often": pa.array(
+            [x.tobytes() for x in np.split(often, np.cumsum(sizes)[:-1])], pa.binary())})
+
+    def sign(table: pa.Table, counts: pa.Table) -> pa.Table:
+        sets = _chunk_sets(table, shingle)
+        often = np.frombuffer(b"".join(counts.sort_by("range")["often"].to_pylist()), np.uint8)
+        _, at = np.unique(_codes(sets), return_inverse=True)
+        signatures = []
+        for found, seen in zip(sets, np.split(often[at], np.cumsum([len(s) for s in sets])[:-1]), strict=True):
+            rarest = np.argsort(seen, kind="stable")[:len(found) + 1 - -(-percent * len(found) // 100)]
+            signatures.append(found[rarest[seen[rarest] > 0]].view(np.int64))
+        return pa.table({
+            "doc_id": table["doc_id"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+            "set_key": pa.array(np.array([_set_key(s) for s in sets], np.uint64).view(np.int64)),
+            "signatures": pa.array(signatures, pa.list_(pa.int64()))})
+
+    counts = dealt.groupBy("chunk").applyInArrow(deal, "chunk long, range long, n long, codes binary, held binary") \
+        .groupBy("range").applyInArrow(add_up, "chunk long, range long, often binary")
+    return dealt.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(
+        sign, "doc_id long, n_shingles long, set_key long, signatures array<long>")
 
 
 def _narrow(found: np.ndarray) -> bytes:
@@ -129,61 +172,31 @@ def _similar(sets: list[np.ndarray], keys: np.ndarray, percent: int) -> tuple[li
     return a, b
 
 
-def _frequencies(texts: DataFrame, shingle: int, percent: int) -> np.ndarray:
-    """How often small sets have shingles with the same leading 16 bits, in powers of two."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << 16, np.int64)
-        for batch in batches:
-            for part in slices(batch):
-                small_sets = [s >> np.uint64(48) for s in _sets(part, shingle) if _is_small(len(s), percent)]
-                if small_sets:
-                    total += np.bincount(np.concatenate(small_sets).astype(np.int64), minlength=1 << 16)
-        bits = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(bits), pa.array(total[bits])], ["bits", "n"])
-
-    often = np.zeros(1 << 16, np.uint8)
-    for bits, n in texts.mapInArrow(count, "bits long, n long").groupBy("bits").agg(F.sum("n")).collect():
-        often[bits] = n.bit_length()
-    return often
-
-
-def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, block: int = BLOCK) -> DataFrame:
+def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, block: int = BLOCK,
+                   chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id.
 
     Texts are sets of runs of ``shingle`` lower-cased words, and a shorter text has its whole
     word sequence. Two texts link if 100 * common >= ``percent`` * united shingles. component_id
     is the smallest doc_id reachable by links. Texts without words, or null, have no shingles and
-    link with nothing. Groups of more than ``block`` shingles are compared block by block. Repeated
-    doc_ids are texts of their own with one id; a text whose doc_id is null is linked only to equal
-    ones. Other columns are ignored.
+    link with nothing. Shingles are counted in chunks of about ``chunk_bytes`` of text, and groups of
+    more than ``block`` shingles are compared block by block. Repeated doc_ids are texts of their own
+    with one id; a text whose doc_id is null is linked only to equal ones. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    often = _frequencies(texts, shingle, percent)
-
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                sets = list(_sets(part, shingle))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(np.array([_set_key(s) for s in sets], np.uint64).view(np.int64)),
-                     pa.array([_signatures(s, percent, often).view(np.int64) if len(s) else [] for s in sets],
-                              pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "set_key", "signatures"])
-
-    schema = "doc_id long, n_shingles long, set_key long, signatures array<long>"
-    described = texts.mapInArrow(sizes, schema)
-    shared = described.select(F.col("set_key").alias("a"), F.explode("signatures").alias("signature")) \
-        .withColumn("b", F.min("a").over(Window.partitionBy("signature"))).where(F.col("a") != F.col("b"))
+    described = pinned(_describe(texts, shingle, percent, chunk_bytes))
+    keys = described.select(F.col("set_key").alias("a"), F.explode("signatures").alias("signature")).distinct()
+    lowest = keys.groupBy("signature").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1")
+    shared = keys.join(lowest, "signature").where(F.col("a") != F.col("b"))
     groups = pinned(connected_components(shared))
 
-    documents = pinned(described.select("doc_id", "n_shingles", "set_key"))
+    documents = described.select("doc_id", "n_shingles", "set_key")
     distinct = documents.where(F.col("n_shingles") > 0).groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
     members = pinned(groups.join(distinct, groups["node"] == distinct["set_key"]).groupBy("component")
                      .agg(F.sum("n_shingles").alias("shingles")))
     # small groups share tasks
-    least = block // 4
+    least = max(block // 4, 1)
     together = members.where(F.col("shingles") <= least).agg(F.sum("shingles")).first()[0] or 0
     buckets = F.lit(together // least + 1)
     large = F.col("shingles") > least

@@ -81,7 +81,8 @@ def test_strings_around_a_common_line_are_not_gathered_in_one_task(spark, monkey
     assert cover() == whole
 
 
-def test_similar_groups_equal_brute_force(documents):
+@pytest.mark.parametrize("percent", [85, 70])
+def test_similar_groups_equal_brute_force(documents, percent):
     named = documents.where("doc_id is not null and doc_id != 31")
     sets = {}
     for r in named.collect():
@@ -91,9 +92,9 @@ def test_similar_groups_equal_brute_force(documents):
     for _ in sets:
         for a in sets:
             for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     group[a] = group[b] = min(group[a], group[b])
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(named, 4, 85).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(named, 4, percent).collect()}
     assert found == {i: (len(s), group[i]) for i, s in sets.items()}
     assert group[23] == 20 and group[29] == 28
 
@@ -103,6 +104,11 @@ def test_large_groups_are_compared_block_by_block(documents):
     assert {tuple(r) for r in similar_groups(documents, 4, 85, block=1).collect()} == whole
 
 
+def test_chunks_do_not_change_groups(documents):
+    whole = {tuple(r) for r in similar_groups(documents, 4, 85).collect()}
+    assert {tuple(r) for r in similar_groups(documents, 4, 85, chunk_bytes=20_000).collect()} == whole
+
+
 def test_shared_passages_are_found_and_others_left_alone(documents):
     found = shared_passages(documents).collect()
     ids = {r.doc_id for r in found}
