@@ -78,3 +78,35 @@ def schedule_changes(screenings: DataFrame, cinemas: DataFrame, aliases: DataFra
     return counts.where(F.col("added") + F.col("dropped") > 0).join(area, "source_cinema", "left").select(
         F.col("day").alias("fetch_date"), F.col("before").alias("previous_fetch_date"), "op_date",
         "source_cinema", "cinema", "city", "film_center", "film", "added", "dropped", "kept")
+
+
+def showing_plan(forecasts: DataFrame, screenings: DataFrame, cinemas: DataFrame,
+                 aliases: DataFrame) -> DataFrame:
+    """Tomorrow's showings of each cinema, split anew in line with the films' forecast box office.
+
+    The showings are those that the eve's newest snapshot schedules for films with a forecast made
+    that day; of several forecasts the lowest counts. Each film gets its exact quota rounded down,
+    and the showings left over go to the largest fractions, so the cinema's total stays the same.
+    Cinemas without such showings, or whose forecasts are all zero, have no rows.
+    """
+    keys = ["cinema", "predict_date", "film"]
+    wanted = forecasts.where((F.col("fetch_date") == F.date_sub("predict_date", 1)) & (F.col("predict_bo") >= 0)) \
+        .groupBy(*keys).agg(F.min("predict_bo").cast("decimal(18,2)").alias("forecast"))
+    tomorrow = active(with_business_date(newest_snapshots(screenings))) \
+        .where(F.col("op_date") == F.date_add("fetch_date", 1))
+    scheduled = cinema_measures(tomorrow, aliases) \
+        .join(cinemas.select("source_cinema", "cinema").distinct(), "source_cinema") \
+        .groupBy("cinema", F.col("op_date").alias("predict_date"), "film").agg(F.sum("session").alias("scheduled"))
+    # A cinema has a few dozen films a day, so these windows stay small.
+    cinema_day = Window.partitionBy("cinema", "predict_date")
+    films = wanted.join(scheduled, keys, "left").fillna(0, ["scheduled"]) \
+        .withColumn("showings", F.sum("scheduled").over(cinema_day)) \
+        .withColumn("cents", (F.col("forecast") * 100).cast("decimal(18,0)")) \
+        .withColumn("all_cents", F.sum("cents").over(cinema_day).cast("decimal(18,0)")) \
+        .where((F.col("showings") > 0) & (F.col("all_cents") > 0)) \
+        .withColumn("weight", F.col("showings").cast("decimal(10,0)") * F.col("cents")) \
+        .withColumn("whole", F.expr("weight div all_cents")).withColumn("rest", F.expr("weight % all_cents"))
+    by_rest = cinema_day.orderBy(F.desc("rest"), "film")
+    extra = F.row_number().over(by_rest) <= F.col("showings") - F.sum("whole").over(cinema_day)
+    return films.withColumn("proposed", F.col("whole") + extra.cast("bigint")).select(
+        *keys, "forecast", "scheduled", "proposed", (F.col("proposed") - F.col("scheduled")).alias("change"))

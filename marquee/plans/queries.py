@@ -635,6 +635,12 @@ def schedule_changes(spark: SparkSession, root: str) -> DataFrame:
                                      _t(spark, root, "title_aliases"))
 
 
+def showing_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Tomorrow's showings of each cinema, split in line with the films' forecast box office."""
+    return planning.showing_plan(_t(spark, root, "forecasts"), _t(spark, root, "screenings"),
+                                 _t(spark, root, "cinemas"), _t(spark, root, "title_aliases"))
+
+
 def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Every landed screening row accounted for: reported, or left out and why."""
     return jobs.load_reconciliation(_t(spark, root, "screenings"), _t(spark, root, "cinemas"),

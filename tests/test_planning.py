@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 
@@ -77,3 +78,27 @@ def test_market_share(spark, root):
                     expected[owner, day, title][i + 3 * (owner != code)] += value
     found = {(r.cinema_code, str(r.show_date), r.title): list(r[3:9]) for r in Q.market_share(spark, root).collect()}
     assert found == dict(expected)
+
+
+def test_showing_plan(spark, root, snapshots):
+    forecasts = {}
+    for r in read_table(spark, root, "forecasts").collect():
+        if r.fetch_date == r.predict_date - dt.timedelta(days=1) and r.predict_bo is not None and r.predict_bo >= 0:
+            films = forecasts.setdefault((r.cinema, r.predict_date), {})
+            films[r.film] = min(films.get(r.film, r.predict_bo), r.predict_bo)
+    names = {r.source_cinema: r.cinema for r in read_table(spark, root, "cinemas").collect()}
+    scheduled = Counter(
+        (names.get(r.source_cinema), op, film) for day, rows in snapshots.items() for r, film, op in rows
+        if op == day + dt.timedelta(days=1) and r.session_status in ACTIVE)
+    expected = set()
+    for (cinema, day), films in forecasts.items():
+        now = {f: scheduled[cinema, day, f] for f in films}
+        showings, total = sum(now.values()), sum(Fraction(x) for x in films.values())
+        if showings and total:
+            quota = {f: showings * Fraction(x) / total for f, x in films.items()}
+            plan = {f: int(q) for f, q in quota.items()}
+            for f in sorted(films, key=lambda f: (plan[f] - quota[f], f))[:showings - sum(plan.values())]:
+                plan[f] += 1
+            expected |= {(cinema, day, f, films[f], now[f], plan[f], plan[f] - now[f]) for f in films}
+    found = [tuple(r) for r in Q.showing_plan(spark, root).collect()]
+    assert len(found) == len(expected) > 0 and set(found) == expected
