@@ -43,8 +43,9 @@ def _set_key(found: np.ndarray) -> int:
     return int(mix(np.array([mix(found).sum(dtype=np.uint64)]) + np.uint64(len(found)))[0])
 
 
-def _chunk_sets(table: pa.Table, size: int) -> list[np.ndarray]:
-    return [found for batch in table.to_batches() for part in slices(batch) for found in _sets(part, size)]
+def _parts(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    for batch in table.to_batches():
+        yield from slices(batch)
 
 
 def _codes(sets: list[np.ndarray]) -> np.ndarray:
@@ -67,7 +68,7 @@ def _describe(texts: DataFrame, shingle: int, percent: int, chunk_bytes: int) ->
     """Per text: doc_id, n_shingles, set_key and signatures.
 
     Signatures are shingles of which two sets share at least one if they are similar enough: the
-    rarest ones of each set, without those that no other set has. Texts are dealt to chunks, and the
+    rarest ones of each set, without those that occur only once. Texts are dealt to chunks, and the
     shingles of a chunk to ranges. Each range adds up its counts and sends them back to the chunks.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -75,7 +76,8 @@ def _describe(texts: DataFrame, shingle: int, percent: int, chunk_bytes: int) ->
     dealt = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
 
     def deal(table: pa.Table) -> pa.Table:
-        codes, held = np.unique(_codes(_chunk_sets(table, shingle)), return_counts=True)
+        found = [shingles(split_words(part.column("text")), shingle)[0] for part in _parts(table)]
+        codes, held = np.unique(_codes(found), return_counts=True)
         place = codes * np.uint64(count) >> np.uint64(40)
         ranges, first = np.unique(place, return_index=True)
         parts = [slice(a, b) for a, b in zip(first, [*first[1:], len(codes)], strict=True)]
@@ -90,13 +92,13 @@ def _describe(texts: DataFrame, shingle: int, percent: int, chunk_bytes: int) ->
         codes = np.concatenate([_open(c, n) for c, n in zip(table["codes"].to_pylist(), sizes, strict=True)])
         held = np.concatenate([np.frombuffer(h, np.uint32) for h in table["held"].to_pylist()])
         kinds, at = np.unique(codes, return_inverse=True)
-        # Eighths of powers of two fit a byte; only a shingle that one text has gets 0.
+        # Eighths of powers of two fit a byte; only a shingle that occurs once gets 0.
         often = np.minimum(8 * np.log2(np.bincount(at, held, len(kinds))), 255).astype(np.uint8)[at]
         return pa.table({"chunk": table["chunk"], "range": table["range"], "often": pa.array(
             [x.tobytes() for x in np.split(often, np.cumsum(sizes)[:-1])], pa.binary())})
 
     def sign(table: pa.Table, counts: pa.Table) -> pa.Table:
-        sets = _chunk_sets(table, shingle)
+        sets = [found for part in _parts(table) for found in _sets(part, shingle)]
         often = np.frombuffer(b"".join(counts.sort_by("range")["often"].to_pylist()), np.uint8)
         _, at = np.unique(_codes(sets), return_inverse=True)
         signatures = []
