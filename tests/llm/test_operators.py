@@ -163,6 +163,16 @@ def test_scores_follow_the_counts(documents):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_scores_do_not_depend_on_how_words_are_dealt(spark):
+    source, rows = random.Random(3), []
+    for i in range(300):
+        pairs = [(a, a * 2 if source.random() < 0.8 else f"w{source.randrange(400)}") for a in source.choices("abcdefgh", k=60)]
+        rows.append((i, " ".join(x for pair in pairs for x in pair), i % 10 != 0))
+    docs = spark.createDataFrame(rows, TEXT + ", train boolean")
+    whole, dealt = (sum(r.score for r in score_texts(docs, bucket_bytes=size).collect()) for size in (1 << 24, 200))
+    assert dealt == pytest.approx(whole, rel=0.01)
+
+
 def test_good_texts_are_selected(spark):
     rows = [(i, _words(i, 80) if i % 4 else "SPAM!! " * 60) for i in range(200)] + [(200, None), (201, "")]
     docs = spark.createDataFrame(rows, TEXT)
