@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from marquee.constants import PRESALE_LEAD_DAYS, PRESALE_SNAPSHOT_DAYS
 from marquee.operators import kpis
 from marquee.operators.sessions import (fetched_for, latest_catalog_row, on_business_days,
-                                        open_only, snapshot_catalog, with_business_date)
+                                        open_only, snapshot_catalog, with_business_date, without_repeats)
 from marquee.schemas import SCREENING_COLUMNS
 
 
@@ -52,7 +52,7 @@ def presale_sessions(screenings: DataFrame, lead: int = PRESALE_LEAD_DAYS,
     if calendar is not None:
         pairs = calendar.select("fetch_date", "presale_date").distinct()
         kept = kept.join(F.broadcast(pairs), ["fetch_date", "presale_date"], "left_semi")
-    return kept.select(*SCREENING_COLUMNS, "presale_date").dropDuplicates()
+    return without_repeats(kept.select(*SCREENING_COLUMNS, "presale_date"))
 
 
 def presale_kpis(screenings: DataFrame, cinemas: DataFrame, aliases: DataFrame,
@@ -121,8 +121,7 @@ def stored_presale_city_rows(screenings: DataFrame, cinemas: DataFrame,
     rows = with_business_date(screenings, name="presale_date")
     window = F.col("presale_date").between(F.col("fetch_date"),
                                            F.date_add(F.col("fetch_date"), PRESALE_LEAD_DAYS))
-    sessions = open_only(rows.where(window)).select(
-        *SCREENING_COLUMNS, "presale_date").dropDuplicates()
+    sessions = without_repeats(open_only(rows.where(window)).select(*SCREENING_COLUMNS, "presale_date"))
     days = ("presale_date", "fetch_date", "snapshot_ts")
     return kpis.film_kpis(sessions, cinemas, aliases, "city", days)
 

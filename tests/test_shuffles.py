@@ -4,8 +4,9 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from marquee.operators import sessions
+from marquee.operators import kpis, presale, sessions
 from marquee.schemas import SCREENINGS
 
 DAY, TAKEN = dt.date(2025, 3, 1), dt.datetime(2025, 3, 1, 8)
@@ -22,6 +23,17 @@ def rows(spark):
     return spark.createDataFrame(single + single[:5] + [single[59]] * 3, SCREENINGS).repartition(4)
 
 
+@pytest.fixture(scope="module")
+def cinemas(spark):
+    return spark.createDataFrame([(f"c{n}", f"k{n}", "C", "city", "center", 1) for n in range(3)],
+                                 "source_cinema string, cinema_code string, cinema string, city string, film_center string, op_status int")
+
+
+@pytest.fixture(scope="module")
+def aliases(spark):
+    return F.broadcast(spark.createDataFrame([("B", "A")], "variant string, film string"))
+
+
 def _shuffles(df, capsys) -> list[str]:
     capsys.readouterr()
     df.explain()
@@ -44,3 +56,10 @@ def test_rows_without_a_copy_are_not_shuffled(rows, capsys):
 def test_each_report_of_newest_snapshots_shuffles_only_possible_copies(rows, capsys):
     whole_rows = [line for line in _shuffles(sessions.newest_snapshots(rows), capsys) if "hall" in line]
     assert len(whole_rows) == 1 and any("_code" in line for line in _shuffles(sessions.newest_snapshots(rows), capsys))
+
+
+def test_sessions_are_summed_in_one_shuffle(rows, cinemas, aliases, capsys):
+    dated = sessions.with_business_date(rows)
+    assert len(_shuffles(kpis.cinema_measures(dated, aliases), capsys)) == 1
+    stored = presale.stored_presale_city_rows(rows, cinemas, aliases)
+    assert not [line for line in _shuffles(stored, capsys) if "film_raw" in line and "hall" not in line]
