@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators import kpis, presale, sessions
+from marquee.operators import changes, kpis, presale, sessions
 from marquee.schemas import SCREENINGS
 
 DAY, TAKEN = dt.date(2025, 3, 1), dt.datetime(2025, 3, 1, 8)
@@ -63,3 +63,8 @@ def test_sessions_are_summed_in_one_shuffle(rows, cinemas, aliases, capsys):
     assert len(_shuffles(kpis.cinema_measures(dated, aliases), capsys)) == 1
     stored = presale.stored_presale_city_rows(rows, cinemas, aliases)
     assert not [line for line in _shuffles(stored, capsys) if "film_raw" in line and "hall" not in line]
+
+
+def test_changes_are_summed_in_one_shuffle(rows, cinemas, aliases, capsys):
+    summed = [line for line in _shuffles(changes.kpi_changes(rows, cinemas, aliases), capsys) if "hall" not in line]
+    assert len([line for line in summed if "film#" in line]) == 1 and not [line for line in summed if "film_raw" in line]
