@@ -261,10 +261,8 @@ def price_position(screenings: DataFrame, cinemas: DataFrame, aliases: DataFrame
     competitor and picks the pull from it. Later pulls never change the rows of earlier days.
     """
     keys = ["fetch_date", "source_cinema", "show_date"]
-    raw = active(newest_snapshots(screenings)).groupBy(
-        "fetch_date", "source_cinema", calendar_date("show_ts").alias("show_date"), "film_raw").agg(
-        F.sum("bo").alias("bo"), F.sum("people").alias("people"))
-    sold = with_film(raw, aliases).groupBy(*keys, "film").agg(F.sum("bo").alias("bo"), F.sum("people").alias("people"))
+    shown = active(newest_snapshots(screenings)).withColumn("show_date", calendar_date("show_ts"))
+    sold = with_film(shown, aliases).groupBy(*keys, "film").agg(F.sum("bo").alias("bo"), F.sum("people").alias("people"))
     codes = cinemas.where(F.col("op_status") == 1).select("source_cinema", "cinema_code")
     own = sold.where(F.col("film").isNotNull() & (F.col("people") != 0)).join(codes, "source_cinema") \
         .withColumn("own_price", r2(safe_div("bo", "people")))

@@ -6,8 +6,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators import changes, kpis, presale, sessions
-from marquee.schemas import SCREENINGS
+from marquee.operators import changes, competitors, kpis, presale, sessions
+from marquee.schemas import PRICE_PAGE, SCREENINGS
 
 DAY, TAKEN = dt.date(2025, 3, 1), dt.datetime(2025, 3, 1, 8)
 
@@ -68,3 +68,10 @@ def test_sessions_are_summed_in_one_shuffle(rows, cinemas, aliases, capsys):
 def test_changes_are_summed_in_one_shuffle(rows, cinemas, aliases, capsys):
     summed = [line for line in _shuffles(changes.kpi_changes(rows, cinemas, aliases), capsys) if "hall" not in line]
     assert len([line for line in summed if "film#" in line]) == 1 and not [line for line in summed if "film_raw" in line]
+
+
+def test_prices_are_summed_in_one_shuffle(spark, rows, cinemas, aliases, capsys):
+    pairs = spark.createDataFrame([("k0", "x", "竞对")], "cinema_code string, compete_cinema_code string, compete_relation string")
+    pages = spark.createDataFrame([], PRICE_PAGE)
+    found = competitors.price_position(rows, cinemas, aliases, pairs, pages)
+    assert not [line for line in _shuffles(found, capsys) if "film_raw" in line and "hall" not in line]
