@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from marquee.constants import ACTIVE_STATUSES, KPI_HORIZON_DAYS
 from marquee.functions import clean_title
-from marquee.operators.sessions import snapshot_catalog, with_business_date
+from marquee.operators.sessions import snapshot_catalog, split_repeats, with_business_date
 from marquee.schemas import SCREENING_COLUMNS
 
 
@@ -18,8 +18,10 @@ def newest_row_fates(screenings: DataFrame, cinemas: DataFrame) -> DataFrame:
     """
     # One row per fetch date.
     catalog = F.broadcast(snapshot_catalog(screenings))
-    rows = screenings.join(catalog, ["fetch_date", "snapshot_ts"]) \
-        .groupBy(*SCREENING_COLUMNS, "next_fetch_date").agg(F.count(F.lit(1)).alias("copies"))
+    columns = [*SCREENING_COLUMNS, "next_fetch_date"]
+    single, others = split_repeats(screenings.join(catalog, ["fetch_date", "snapshot_ts"]).select(*columns))
+    copies = F.count(F.lit(1)).alias("copies")
+    rows = single.withColumn("copies", F.lit(1).cast("bigint")).unionByName(others.groupBy(*columns).agg(copies))
     known = cinemas.select("source_cinema").distinct().withColumn("known", F.lit(True))
     last = F.least(F.date_add("fetch_date", KPI_HORIZON_DAYS), F.date_sub("next_fetch_date", 1))
     fate = F.when(~F.col("op_date").between(F.col("fetch_date"), last), "other_day") \

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators import changes, competitors, kpis, presale, sessions
+from marquee.operators import changes, competitors, kpis, presale, reconciliation, sessions
 from marquee.schemas import PRICE_PAGE, SCREENINGS
 
 DAY, TAKEN = dt.date(2025, 3, 1), dt.datetime(2025, 3, 1, 8)
@@ -75,3 +75,9 @@ def test_prices_are_summed_in_one_shuffle(spark, rows, cinemas, aliases, capsys)
     pages = spark.createDataFrame([], PRICE_PAGE)
     found = competitors.price_position(rows, cinemas, aliases, pairs, pages)
     assert not [line for line in _shuffles(found, capsys) if "film_raw" in line and "hall" not in line]
+
+
+def test_copies_of_accounted_rows_are_counted(rows, cinemas, capsys):
+    fates = reconciliation.newest_row_fates(rows, cinemas)
+    assert sorted(r.copies for r in fates.collect()) == [1] * 54 + [2] * 5 + [4]
+    assert any("_code" in line for line in _shuffles(fates, capsys))
