@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import changes, competitors, kpis, presale, reconciliation, sessions
 from marquee.schemas import PRICE_PAGE, SCREENINGS
+from marquee.sources.sinks import read_stored, replace_partitions
 
 DAY, TAKEN = dt.date(2025, 3, 1), dt.datetime(2025, 3, 1, 8)
 
@@ -81,3 +82,9 @@ def test_copies_of_accounted_rows_are_counted(rows, cinemas, capsys):
     fates = reconciliation.newest_row_fates(rows, cinemas)
     assert sorted(r.copies for r in fates.collect()) == [1] * 54 + [2] * 5 + [4]
     assert any("_code" in line for line in _shuffles(fates, capsys))
+
+
+def test_staged_rows_are_written_where_they_are(rows, tmp_path):
+    replace_partitions(rows, f"{tmp_path}/staged", ["fetch_date"], gather=False)
+    stored = read_stored(rows.sparkSession, f"{tmp_path}/staged")
+    assert stored.count() == 68 and len(stored.inputFiles()) == 4
