@@ -8,13 +8,15 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from marquee.llm import hamming_search, queries, repeated_strings
+from marquee.llm import hamming_search, ngram_join, queries, repeated_strings
 from marquee.llm.chat_format import best_branches, conversation_digest, format_conversations
 from marquee.llm.decontamination import decontaminate, find_phrases
 from marquee.llm.domain_mixing import mix_to_targets
@@ -109,6 +111,23 @@ def test_chunks_do_not_change_groups(documents):
     assert {tuple(r) for r in similar_groups(documents, 4, 85, chunk_bytes=20_000).collect()} == whole
 
 
+def test_shingles_are_ranked_in_little_memory():
+    codes = np.random.default_rng(3).integers(0, 400_000, 500_000, dtype=np.uint64)
+    _, expected = np.unique(codes, return_inverse=True)
+    tracemalloc.start()
+    found = ngram_join._ranks(codes)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (found == expected).all() and len(ngram_join._ranks(codes[:0])) == 0
+    assert peak <= 28 * len(codes)
+
+
+def test_chunks_are_split_into_words_in_little_memory():
+    text = pa.table({"text": [_words(k, 200) for k in range(2000)]})
+    most = max(sum(map(len, part.column("text").to_pylist())) for part in ngram_join._parts(text))
+    assert most <= 300_000
+
+
 def test_shared_passages_are_found_and_others_left_alone(documents):
     found = shared_passages(documents).collect()
     ids = {r.doc_id for r in found}
