@@ -97,9 +97,13 @@ def tag_counts(screenings: DataFrame) -> DataFrame:
     return counted.withColumn("passes", F.col("known_tags") == F.lit(EXPECTED_TAG_COUNT))
 
 
-def tag_audit(screenings: DataFrame, cinemas: DataFrame, as_of: dt.date | None = None) -> DataFrame:
-    """Open sessions of the latest snapshot whose recognised tag count is not two."""
-    rows = latest_snapshot(screenings, as_of).where(F.col("session_status") == F.lit(STATUS_OPEN))
+def tag_audit(screenings: DataFrame, cinemas: DataFrame, as_of: dt.date | None = None,
+              repeats: bool = True) -> DataFrame:
+    """Open sessions of the latest snapshot whose recognised tag count is not two.
+
+    Without ``repeats``, the screenings are known to hold no exact copies.
+    """
+    rows = latest_snapshot(screenings, as_of, repeats).where(F.col("session_status") == F.lit(STATUS_OPEN))
     flagged = rows.where(
         known_tag_count("film_feature", expected_format("film_raw")) != F.lit(EXPECTED_TAG_COUNT))
     area = cinemas.where(F.col("op_status") == 1).select(

@@ -26,9 +26,9 @@ STATUS_COUNTS = {"status_open": STATUS_OPEN, "status_plan": STATUS_PLANNED,
 
 
 def _status_rows(screenings: DataFrame, aliases: DataFrame, as_of: dt.date,
-                 horizon_days: int) -> DataFrame:
+                 horizon_days: int, repeats: bool) -> DataFrame:
     """Status counts per (op_date, source_cinema, non-null film) in [L, L + horizon]."""
-    rows = active(within_horizon(latest_sessions(screenings, as_of), "fetch_date", horizon_days))
+    rows = active(within_horizon(latest_sessions(screenings, as_of, repeats), "fetch_date", horizon_days))
     raw = rows.groupBy("op_date", "source_cinema", "film_raw").agg(*[
         F.count_if(F.col("session_status") == F.lit(s)).alias(c) for c, s in STATUS_COUNTS.items()])
     titled = with_film(raw, aliases).where(F.col("film").isNotNull())
@@ -43,10 +43,13 @@ def _operating(cinemas: DataFrame) -> DataFrame:
 
 def status_counts(screenings: DataFrame, cinemas: DataFrame, aliases: DataFrame,
                   as_of: dt.date | None = None,
-                  horizon_days: int = STATUS_HORIZON_DAYS) -> DataFrame:
-    """Open, planned and approved counts per business day, feed cinema and film."""
+                  horizon_days: int = STATUS_HORIZON_DAYS, repeats: bool = True) -> DataFrame:
+    """Open, planned and approved counts per business day, feed cinema and film.
+
+    Without ``repeats``, the screenings are known to hold no exact copies.
+    """
     as_of = as_of or latest_fetch_date(screenings)
-    counts = _status_rows(screenings, aliases, as_of, horizon_days)
+    counts = _status_rows(screenings, aliases, as_of, horizon_days, repeats)
     area = _operating(cinemas).drop("cinema_code")
     return counts.join(area, "source_cinema", "left").select(
         "op_date", "source_cinema", "cinema", "city", "film_center", "film",
@@ -63,11 +66,14 @@ def cinema_days(cinemas: DataFrame, first_day: dt.date, days: int) -> DataFrame:
 
 def unscheduled_films(screenings: DataFrame, cinemas: DataFrame, aliases: DataFrame,
                       as_of: dt.date | None = None,
-                      horizon_days: int = STATUS_HORIZON_DAYS) -> DataFrame:
-    """Operating cinema × film pairs per day where the film shows somewhere but not there."""
+                      horizon_days: int = STATUS_HORIZON_DAYS, repeats: bool = True) -> DataFrame:
+    """Operating cinema × film pairs per day where the film shows somewhere but not there.
+
+    Without ``repeats``, the screenings are known to hold no exact copies.
+    """
     as_of = as_of or latest_fetch_date(screenings)
     # small aggregate read twice below: pinned once
-    counts = _status_rows(screenings, aliases, as_of, horizon_days).checkpoint()
+    counts = _status_rows(screenings, aliases, as_of, horizon_days, repeats).checkpoint()
     # one row per day of the horizon, with the films shown anywhere that day
     day_films = F.broadcast(counts.groupBy("op_date").agg(F.collect_set("film").alias("films")))
     grid = cinema_days(_operating(cinemas).drop("cinema_code"), as_of, horizon_days)

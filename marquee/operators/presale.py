@@ -31,13 +31,13 @@ def presale_calendar(screenings: DataFrame, days: int = PRESALE_SNAPSHOT_DAYS,
 
 def presale_sessions(screenings: DataFrame, lead: int = PRESALE_LEAD_DAYS,
                      calendar: DataFrame | None = None,
-                     days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+                     days: tuple[dt.date, dt.date] | None = None, repeats: bool = True) -> DataFrame:
     """Open sessions of each fetch date's newest snapshot showing on that day or the next ``lead``.
 
     With a ``calendar`` of (fetch_date, presale_date) pairs, only listed pairs
     are kept (a broadcast semi join: the calendar has a few rows per day). With
     ``days`` (first and last show day, inclusive) only the fetch dates that see
-    those days are read.
+    those days are read. Without ``repeats``, the screenings are known to hold no exact copies.
     """
     if days is not None:
         screenings = fetched_for(screenings, days, lead)
@@ -52,7 +52,8 @@ def presale_sessions(screenings: DataFrame, lead: int = PRESALE_LEAD_DAYS,
     if calendar is not None:
         pairs = calendar.select("fetch_date", "presale_date").distinct()
         kept = kept.join(F.broadcast(pairs), ["fetch_date", "presale_date"], "left_semi")
-    return without_repeats(kept.select(*SCREENING_COLUMNS, "presale_date"))
+    kept = kept.select(*SCREENING_COLUMNS, "presale_date")
+    return without_repeats(kept) if repeats else kept
 
 
 def presale_kpis(screenings: DataFrame, cinemas: DataFrame, aliases: DataFrame,

@@ -20,6 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee.constants import KPI_HORIZON_DAYS
 from marquee.operators import compliance, coverage, kpis, presale, sessions
 from marquee.plans.jobs import PRESALE_TABLES, Store, replace_watchlist_days
+from marquee.schemas import SCREENINGS
+from marquee.session import new_work_dir
 from marquee.sources.sinks import replace_days, replace_table
 from marquee.streaming.refresh import log_loads, logged_loads, stage_batch, start_refresh
 
@@ -55,11 +57,14 @@ def apply_reports(batch: DataFrame, cinemas: DataFrame, aliases: DataFrame, watc
     rows, fresh = stage_batch(batch, store, batch_id, STAGED_TABLE, LOG_TABLE)
     if not fresh:
         return
-    rows = rows.checkpoint()
+    # Read by every report below. As Parquet, the rows take a fraction of a checkpoint's size.
+    current = new_work_dir(spark, "report-rows")
+    rows.write.parquet(current)
+    rows = spark.read.schema(SCREENINGS).parquet(current)
     days = [day for day, _ in fresh]
     loaded = {*logged_loads(store, LOG_TABLE), *days}
 
-    measures = kpis.cinema_measures(presale.presale_sessions(rows), aliases, kpis.PRESALE_DAYS).checkpoint()
+    measures = kpis.cinema_measures(presale.presale_sessions(rows, repeats=False), aliases, kpis.PRESALE_DAYS).checkpoint()
     for level, table in PRESALE_TABLES.items():
         replace_days(kpis.level_kpis(measures, cinemas, level, kpis.PRESALE_DAYS), store.path(table),
                      "fetch_date", days)
@@ -75,10 +80,11 @@ def apply_reports(batch: DataFrame, cinemas: DataFrame, aliases: DataFrame, watc
 
     newest = max(loaded)
     if newest in days:
-        replace_table(coverage.status_counts(rows, cinemas, aliases, newest), store.path("film_session_status"))
-        replace_table(coverage.unscheduled_films(rows, cinemas, aliases, newest),
+        replace_table(coverage.status_counts(rows, cinemas, aliases, newest, repeats=False),
+                      store.path("film_session_status"))
+        replace_table(coverage.unscheduled_films(rows, cinemas, aliases, newest, repeats=False),
                       store.path("not_open_film_cinema"))
-        replace_table(compliance.tag_audit(rows, cinemas, newest), store.path("film_feature_check"))
+        replace_table(compliance.tag_audit(rows, cinemas, newest, repeats=False), store.path("film_feature_check"))
     log_loads(spark, store, fresh, LOG_TABLE)
 
 

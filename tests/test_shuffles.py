@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators import changes, competitors, kpis, presale, reconciliation, sessions
+from marquee.operators import changes, competitors, compliance, coverage, kpis, presale, reconciliation, sessions
 from marquee.schemas import PRICE_PAGE, SCREENINGS
 from marquee.sources.sinks import read_stored, replace_partitions
 
@@ -88,3 +88,13 @@ def test_staged_rows_are_written_where_they_are(rows, tmp_path):
     replace_partitions(rows, f"{tmp_path}/staged", ["fetch_date"], gather=False)
     stored = read_stored(rows.sparkSession, f"{tmp_path}/staged")
     assert stored.count() == 68 and len(stored.inputFiles()) == 4
+
+
+def test_copies_are_looked_for_only_where_there_may_be_some(rows, cinemas, aliases, capsys):
+    single = rows.distinct().checkpoint()
+    for report in (lambda r, **known: coverage.status_counts(r, cinemas, aliases, DAY, **known),
+                   lambda r, **known: compliance.tag_audit(r, cinemas, DAY, **known),
+                   lambda r, **known: presale.presale_sessions(r, **known)):
+        assert any("_code" in line for line in _shuffles(report(single), capsys))
+        assert not any("_code" in line for line in _shuffles(report(single, repeats=False), capsys))
+        assert sorted(report(single, repeats=False).collect(), key=repr) == sorted(report(rows).collect(), key=repr)
